@@ -33,7 +33,7 @@ def digits_as_int(s: Column) -> Column:
 def iso_date(s: Column) -> Column:
     """The date of a YYYY-MM-DD text that is a real calendar date, else NULL."""
     well_formed = s.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & (F.length(s) == 10)
-    return F.when(well_formed, F.try_to_date(s, F.lit("yyyy-MM-dd")))
+    return F.when(well_formed, F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def money_quotient(x: Column, y: Column, scale: int = 4) -> Column:
