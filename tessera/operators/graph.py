@@ -79,7 +79,7 @@ def delete_relationships(nodes: DataFrame, rels: DataFrame, source: Column, rel_
     """Delete every relationship of ``rel_type`` whose source node matches ``source``;
     the nodes stay."""
     sources = nodes.where(source).select(F.col("element_id").alias("src"), F.lit(True).alias("_hit"))
-    doomed = (F.col("type") == rel_type) & F.coalesce(F.col("_hit"), F.lit(False))
+    doomed = F.coalesce((F.col("type") == rel_type) & F.col("_hit"), F.lit(False))
     return rels.join(sources, "src", "left").where(~doomed).drop("_hit")
 
 
