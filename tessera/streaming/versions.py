@@ -1,0 +1,45 @@
+"""Versioned tables: one folder per version and a manifest of finished versions."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
+
+
+class VersionedTables:
+    """A group of tables written together, version by version, under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, StructType]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schemas = dict(schemas)
+
+    @property
+    def _manifest(self) -> str:
+        return f"{self.root}/_manifest"
+
+    def _path(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/v={version}"
+
+    def latest(self, before: int | None = None) -> int | None:
+        """Newest finished version, optionally below ``before``; None when none."""
+        try:
+            versions = self.spark.read.schema("v bigint").parquet(self._manifest)
+        except AnalysisException:
+            return None
+        if before is not None:
+            versions = versions.where(F.col("v") < before)
+        return versions.agg(F.max("v")).first()[0]
+
+    def read(self, name: str, version: int) -> DataFrame:
+        return self.spark.read.schema(self.schemas[name]).parquet(self._path(name, version))
+
+    def write(self, version: int, tables: Mapping[str, DataFrame]) -> None:
+        """Write every table of ``version``, then record the version as finished.
+        Writing a version again replaces it."""
+        for name, df in tables.items():
+            df.write.mode("overwrite").parquet(self._path(name, version))
+        self.spark.createDataFrame([(version,)], "v bigint").write.mode("append").parquet(self._manifest)
