@@ -288,3 +288,9 @@ COLUMN_RULE_AUDIT_SQL = """
 SELECT product_id, 'name_max_50' AS rule FROM products WHERE length(name) > 50
 UNION SELECT product_id, 'color_not_null' FROM products WHERE color IS NULL
 """
+
+
+# One merge at the streamed queue's time on an empty queue, over the whole table.
+STREAMED_QUEUE_SQL = _merge_sql(
+    "SELECT NULL::BIGINT AS order_id, NULL::BOOLEAN AS delayed WHERE false", "2024-07-01 00:00:00"
+)
