@@ -123,7 +123,7 @@ def undirected_links(
     """For each ``rel_type`` relationship joining a ``label`` node and an
     ``other_label`` node in either direction, the ``label`` node's id (``node_id``).
     Parallel relationships give separate rows."""
-    labels = nodes.select("element_id", "label")
+    labels = nodes.where(F.col("label").isin(label, other_label)).select("element_id", "label")
     src_l = labels.select(F.col("element_id").alias("src"), F.col("label").alias("_src_label"))
     dst_l = labels.select(F.col("element_id").alias("dst"), F.col("label").alias("_dst_label"))
     linked = rels.where(F.col("type") == rel_type).join(src_l, "src").join(dst_l, "dst")

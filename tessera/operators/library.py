@@ -53,8 +53,10 @@ def overdue_readers(readers: DataFrame, loans: DataFrame, days: int, as_of: dt.d
         .agg(F.min("loan_date").alias("_first"), F.count_distinct("loan_id").alias("loan_count"))
         .where(F.datediff(F.lit(as_of), F.col("_first")) >= days)
     )
-    pesels = readers.select("reader_id", json_text_fields("doc", ["pesel"]).pesel.alias("pesel"))
-    return per_reader.join(pesels, "reader_id").select("reader_id", "pesel", "loan_count")
+    # Join first, so only the qualifying readers' documents are parsed.
+    return per_reader.join(readers.select("reader_id", "doc"), "reader_id").select(
+        "reader_id", json_text_fields("doc", ["pesel"]).pesel.alias("pesel"), "loan_count"
+    )
 
 
 def borrow_days(loans: DataFrame, reader_ids: DataFrame) -> DataFrame:

@@ -156,16 +156,22 @@ PAYROLL_MONTH_SQL = _payroll_sql(PAYROLL_YEAR, PAYROLL_MONTH, "salary_history")
 
 
 def payroll_june_to_december(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pay June to December 2024 in order.  Each month writes the history that the
-    next month reads, which also cuts the plan's lineage; exceptions are appended
-    per month."""
+    """Pay June to December 2024 in order.
+
+    Only the 2024 rows can change, so the history is split by year once: other
+    years pass through untouched, and the 2024 rows are written as a new version
+    after every month.  The next month reads that version, which also cuts the
+    plan's lineage.  Exceptions are appended per month."""
     employees, history = _payroll_inputs(spark, tables_dir)
     folder = fresh_dir(spark, "payroll")
+    in_year = F.coalesce(F.col("year") == PAYROLL_YEAR, F.lit(False))
+    other_years = history.where(~in_year)
+    year_rows = history.where(in_year)
     for month in PAYROLL_MONTHS:
-        history, exceptions = finance.payroll_month(employees, history, PAYROLL_YEAR, month)
+        year_rows, exceptions = finance.payroll_month(employees, year_rows, PAYROLL_YEAR, month)
         exceptions.write.mode("append").parquet(f"{folder}/exceptions")
-        history = tables.write_table(history, f"{folder}/salary_history_{PAYROLL_YEAR}_{month:02d}")
-    return history
+        year_rows = tables.write_version(year_rows, f"{folder}/salary_history_{PAYROLL_YEAR}")
+    return other_years.unionByName(year_rows)
 
 
 def _payroll_year_sql() -> str:

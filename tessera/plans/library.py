@@ -152,8 +152,9 @@ def ingest_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
     reader_table = f"{folder}/readers"
     columns = ["reader_id", "pesel", "surname", "city", "birth_date", "last_loan"]
     empty = spark.createDataFrame([], judged.select(*columns).schema)
-    tables.write_table(empty, reader_table)
-    judged.where(F.col("outcome") == "accepted").select(*columns).write.mode("append").parquet(reader_table)
+    readers = tables.write_version(empty, reader_table)
+    accepted = judged.where(F.col("outcome") == "accepted").select(*columns)
+    tables.write_version(tables.append_rows(readers, accepted), reader_table)
     judged.where(F.col("outcome") == "rejected").select("reader_id", "reason").write.parquet(f"{folder}/quarantine")
     return judged
 
@@ -329,4 +330,4 @@ CROSS JOIN (SELECT DISTINCT last_name FROM shoppers WHERE last_name IS NOT NULL)
 def random_name_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """44 distinct random name pairs (seed 42), replacing the pair table's contents."""
     sample = pairs.sample_unique_pairs(_shoppers(spark, tables_dir), PAIR_COUNT, PAIR_SEED)
-    return tables.write_table(sample, f"{fresh_dir(spark, 'pairs')}/table")
+    return tables.replace_from_query(sample, f"{fresh_dir(spark, 'pairs')}/table")

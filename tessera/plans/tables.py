@@ -48,7 +48,7 @@ def append_missing_currencies(spark: SparkSession, tables_dir: str) -> DataFrame
     """Append a rate row, naming only the currency, for each priced currency with no
     rate; the rate stays NULL and the quote time takes its default."""
     target = f"{fresh_dir(spark, 'currency_rates')}/table"
-    rates = tables.write_table(read_table(spark, tables_dir, "currency_rates"), target)
+    rates = tables.write_version(read_table(spark, tables_dir, "currency_rates"), target)
     missing = (
         read_table(spark, tables_dir, "price_list")
         .select("currency")
@@ -70,7 +70,7 @@ FROM price_list WHERE currency NOT IN (SELECT currency FROM currency_rates)
 def replace_with_out_of_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refill a products table with its own rows whose stock is zero."""
     target = f"{fresh_dir(spark, 'products')}/table"
-    current = tables.write_table(read_table(spark, tables_dir, "products"), target)
+    current = tables.write_version(read_table(spark, tables_dir, "products"), target)
     return tables.replace_from_query(current.where(F.col("stock_qty") == 0), target)
 
 

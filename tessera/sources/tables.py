@@ -1,8 +1,10 @@
-"""Table sources and sinks: typed loads, appends and replacements on Parquet paths.
+"""Table sources and sinks: typed loads, appends and replacements.
 
-Parquet has no row-level changes, so every change produces a new DataFrame that the
-caller writes to a path.  A plan must never overwrite a path that it reads, so
-``replace_from_query`` cuts the lineage with a reliable checkpoint first.
+Parquet has no row-level changes, so every change produces a new DataFrame.  A
+table that changes is kept as immutable versions (:mod:`tessera.sources.versions`):
+dropping and recreating it, or refilling it from a query over itself, writes its
+next version, so no plan ever overwrites or deletes a path, least of all one it
+reads.  Plain writes go to new paths only.
 """
 
 from __future__ import annotations
@@ -13,28 +15,51 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StructType
 
+from tessera.sources.versions import VersionedTables
+
 
 class NullInRequiredColumn(ValueError):
     """A load would put a NULL into a column declared NOT NULL."""
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the table read back from it."""
-    df.write.mode(mode).parquet(path)
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at the new path ``path`` (an existing path is an
+    error, never replaced) and return the table read back from it."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_version(df: DataFrame, root: str) -> DataFrame:
+    """Make ``df`` the next version of the table at ``root`` and return it read back.
+    Earlier versions stay on disk untouched; readers of the table see the new one."""
+    store = VersionedTables(df.sparkSession, root, {"data": df.schema})
+    version = store.next_version()
+    store.write(version, {"data": df})
+    return store.read("data", version)
+
+
+def read_current(spark, root: str, schema: StructType) -> DataFrame:
+    """The current version of the table at ``root``."""
+    store = VersionedTables(spark, root, {"data": schema})
+    version = store.latest()
+    if version is None:
+        raise LookupError(f"no table at {root}")
+    return store.read("data", version)
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select and cast ``df``'s columns to ``schema``, in its order (a pure projection)."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def load_typed_table(df: DataFrame, schema: StructType, path: str) -> DataFrame:
-    """Drop any table at ``path``, create it with ``schema`` and load ``df`` into it.
+def load_typed_table(df: DataFrame, schema: StructType, root: str) -> DataFrame:
+    """Drop the table at ``root`` if present, create it with ``schema`` and load
+    ``df`` into it; returns the loaded table.
 
-    Parquet accepts but does not enforce NOT NULL, so the required columns are
-    checked with one aggregate before anything is written; a NULL raises
-    :class:`NullInRequiredColumn` and leaves no table behind.
+    The new contents become the table's next version, so whatever the table held
+    before is no longer visible.  Parquet accepts but does not enforce NOT NULL, so
+    the required columns are checked with one aggregate first; a NULL raises
+    :class:`NullInRequiredColumn` and nothing is written.
     """
     typed = conform(df, schema)
     required = [f.name for f in schema.fields if not f.nullable]
@@ -45,8 +70,8 @@ def load_typed_table(df: DataFrame, schema: StructType, path: str) -> DataFrame:
         bad = {c: nulls[c] for c in required if nulls[c]}
         if bad:
             raise NullInRequiredColumn(f"NULL in required columns: {bad}")
-    typed.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(schema).parquet(path)
+    loaded = write_version(typed, root)
+    return loaded
 
 
 def append_rows(
@@ -70,13 +95,10 @@ def append_rows(
     return target.unionByName(rows.select(*filled))
 
 
-def replace_from_query(query: DataFrame, path: str) -> DataFrame:
-    """Empty the table at ``path`` and refill it with ``query``'s rows.
+def replace_from_query(query: DataFrame, root: str) -> DataFrame:
+    """Empty the table at ``root`` and refill it with ``query``'s rows.
 
-    ``query`` may read ``path`` itself; it is materialised by a reliable checkpoint
-    in the shared checkpoint folder first, so the overwrite cannot destroy its own
-    input.
+    ``query`` may read the table itself: the new rows become its next version, in
+    new folders, so the write never touches the files the query reads.
     """
-    materialised = query.checkpoint(eager=True)
-    materialised.write.mode("overwrite").parquet(path)
-    return query.sparkSession.read.schema(query.schema).parquet(path)
+    return write_version(query, root)

@@ -1,0 +1,70 @@
+"""Tables kept as immutable versions: one folder per version and a manifest.
+
+Nothing is ever overwritten or deleted.  Writing version ``n`` puts each table in a
+new attempt folder ``<root>/<name>/v=<n>/<attempt>`` and then appends ``(n,
+attempt)`` to the manifest, so a version is visible only once all its tables are
+complete.  A repeated write of the same version (a retried job or a replayed
+stream batch) adds another complete attempt; readers take any recorded one, since
+equal inputs give equal contents.  Replacing a table is writing its next version,
+so a plan may read version ``n`` while writing ``n + 1``.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Mapping
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
+
+
+class VersionedTables:
+    """A group of tables written together, version by version, under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, StructType]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schemas = dict(schemas)
+
+    @property
+    def _manifest(self) -> str:
+        return f"{self.root}/_manifest"
+
+    def _entries(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema("v bigint, attempt string").parquet(self._manifest)
+        except AnalysisException:
+            return None
+
+    def latest(self, before: int | None = None) -> int | None:
+        """Newest complete version, optionally below ``before``; None when none."""
+        entries = self._entries()
+        if entries is None:
+            return None
+        if before is not None:
+            entries = entries.where(F.col("v") < before)
+        return entries.agg(F.max("v")).first()[0]
+
+    def next_version(self) -> int:
+        latest = self.latest()
+        return 0 if latest is None else latest + 1
+
+    def read(self, name: str, version: int) -> DataFrame:
+        """Table ``name`` as of complete version ``version``."""
+        entries = self._entries()
+        attempt = None
+        if entries is not None:
+            attempt = entries.where(F.col("v") == version).agg(F.max("attempt")).first()[0]
+        if attempt is None:
+            raise LookupError(f"{self.root} has no complete version {version}")
+        return self.spark.read.schema(self.schemas[name]).parquet(f"{self.root}/{name}/v={version}/{attempt}")
+
+    def write(self, version: int, tables: Mapping[str, DataFrame]) -> None:
+        """Write every table of ``version`` to new folders, then record the version."""
+        attempt = uuid.uuid4().hex
+        for name, df in tables.items():
+            df.write.mode("errorifexists").parquet(f"{self.root}/{name}/v={version}/{attempt}")
+        self.spark.createDataFrame([(version, attempt)], "v bigint, attempt string").write.mode(
+            "append"
+        ).parquet(self._manifest)

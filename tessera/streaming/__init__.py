@@ -1,9 +1,9 @@
 """Structured Streaming jobs that keep a table current from a stream of rows.
 
 Parquet has no MERGE, so each maintained table is a sequence of immutable versions
-(one folder per micro-batch) plus a manifest of finished versions.  A batch reads
-the newest version before its own id, merges its rows and writes version
-``batch_id``.  A replayed batch (after a failure or restart) rewrites the same
-version from the same input, so no change is lost or applied twice; the query's
-checkpoint records which batches are done.
+(see :mod:`tessera.sources.versions`), one per micro-batch.  A batch reads the
+newest version before its own id, merges its rows and writes version
+``batch_id``.  A replayed batch (after a failure or restart) writes the same
+version again from the same input, so no change is lost or applied twice; the
+query's checkpoint records which batches are done.
 """

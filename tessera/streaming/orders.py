@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from tessera.operators.changes import merge_pending_orders
-from tessera.streaming.versions import VersionedTables
+from tessera.sources.versions import VersionedTables
 
 QUEUE = StructType([StructField("order_id", LongType()), StructField("delayed", BooleanType())])
 

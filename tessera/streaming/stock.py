@@ -15,7 +15,7 @@ from pyspark.sql.types import (
 )
 
 from tessera.operators.changelog import CHANGE_OPS
-from tessera.streaming.versions import VersionedTables
+from tessera.sources.versions import VersionedTables
 
 STATE = StructType([
     StructField("product_id", LongType()), StructField("present", BooleanType()),
