@@ -33,9 +33,7 @@ def write_version(df: DataFrame, root: str) -> DataFrame:
     """Make ``df`` the next version of the table at ``root`` and return it read back.
     Earlier versions stay on disk untouched; readers of the table see the new one."""
     store = VersionedTables(df.sparkSession, root, {"data": df.schema})
-    version = store.next_version()
-    store.write(version, {"data": df})
-    return store.read("data", version)
+    return store.write(store.next_version(), {"data": df})["data"]
 
 
 def read_current(spark, root: str, schema: StructType) -> DataFrame:

@@ -60,11 +60,16 @@ class VersionedTables:
             raise LookupError(f"{self.root} has no complete version {version}")
         return self.spark.read.schema(self.schemas[name]).parquet(f"{self.root}/{name}/v={version}/{attempt}")
 
-    def write(self, version: int, tables: Mapping[str, DataFrame]) -> None:
-        """Write every table of ``version`` to new folders, then record the version."""
+    def write(self, version: int, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write every table of ``version`` to new folders, then record the version.
+        Returns the written tables read back."""
         attempt = uuid.uuid4().hex
+        written = {}
         for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(f"{self.root}/{name}/v={version}/{attempt}")
+            path = f"{self.root}/{name}/v={version}/{attempt}"
+            df.write.mode("errorifexists").parquet(path)
+            written[name] = self.spark.read.schema(self.schemas.get(name, df.schema)).parquet(path)
         self.spark.createDataFrame([(version, attempt)], "v bigint, attempt string").write.mode(
             "append"
         ).parquet(self._manifest)
+        return written
