@@ -1,7 +1,7 @@
 """Currency repricing and payroll as set operations over whole tables.
 
-Both jobs were row-at-a-time cursor loops; here each is a few joins and one
-aggregate.  Guards that must stop a job run as small aggregate actions before
+Each job is a few joins and one aggregate over whole tables, never a loop over
+rows.  Guards that must stop a job run as small aggregate actions before
 anything is written.
 """
 

@@ -81,7 +81,7 @@ def first_failure(checks: DataFrame) -> Column:
 
 
 def validated_ingest(readers: DataFrame) -> DataFrame:
-    """Judge each registration alone: ``'accepted'`` when all three checks pass, else
+    """Decide each registration alone: ``'accepted'`` when all three checks pass, else
     ``'rejected'`` with ``reason`` the first failed check.  Accepted rows carry the
     reader columns (birth date as a date, last loan NULL); rejected rows carry
     NULLs there.  Accepted plus rejected is the input."""

@@ -40,10 +40,10 @@ def load_movie_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     nodes, rels = _graph(spark, tables_dir)
     folder = fresh_dir(spark, "movie_graph")
     nodes = tables.write_table(nodes, f"{folder}/nodes")
-    judged = graph.classify_relationships(nodes, rels).checkpoint(eager=True)
-    judged.where(F.col("outcome") == "kept").drop("outcome").write.parquet(f"{folder}/relationships")
-    judged.where(F.col("outcome") == "dangling").write.parquet(f"{folder}/quarantine")
-    return judged.select("element_id", "src", "dst", "type", "outcome")
+    decided = graph.classify_relationships(nodes, rels).checkpoint(eager=True)
+    decided.where(F.col("outcome") == "kept").drop("outcome").write.parquet(f"{folder}/relationships")
+    decided.where(F.col("outcome") == "dangling").write.parquet(f"{folder}/quarantine")
+    return decided.select("element_id", "src", "dst", "type", "outcome")
 
 
 GRAPH_LOAD_SQL = f"""

@@ -147,16 +147,16 @@ BIRTH_FLAGS_SQL = f"SELECT reader_id, pesel, birth_date, birth_ok FROM {READER_C
 def ingest_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append valid registrations to a reader table and quarantine the rest with the
     first failed check; returns every registration's outcome."""
-    judged = library.validated_ingest(_readers(spark, tables_dir)).checkpoint(eager=True)
+    decided = library.validated_ingest(_readers(spark, tables_dir)).checkpoint(eager=True)
     folder = fresh_dir(spark, "readers")
     reader_table = f"{folder}/readers"
     columns = ["reader_id", "pesel", "surname", "city", "birth_date", "last_loan"]
-    empty = spark.createDataFrame([], judged.select(*columns).schema)
+    empty = spark.createDataFrame([], decided.select(*columns).schema)
     readers = tables.write_version(empty, reader_table)
-    accepted = judged.where(F.col("outcome") == "accepted").select(*columns)
+    accepted = decided.where(F.col("outcome") == "accepted").select(*columns)
     tables.write_version(tables.append_rows(readers, accepted), reader_table)
-    judged.where(F.col("outcome") == "rejected").select("reader_id", "reason").write.parquet(f"{folder}/quarantine")
-    return judged
+    decided.where(F.col("outcome") == "rejected").select("reader_id", "reason").write.parquet(f"{folder}/quarantine")
+    return decided
 
 
 VALIDATED_INGEST_SQL = f"""

@@ -122,7 +122,7 @@ def test_sample_pairs_cover_all_pairs_evenly(spark):
 
 
 def test_ingest_splits_input(spark, sf_mid):
-    judged = plans.ingest_registrations(spark, sf_mid)
+    decided = plans.ingest_registrations(spark, sf_mid)
     n = spark.read.parquet(f"{sf_mid}/readers.parquet").count()
-    assert judged.count() == n
-    assert judged.where(F.col("outcome") == "accepted").where(F.col("reason").isNotNull()).count() == 0
+    assert decided.count() == n
+    assert decided.where(F.col("outcome") == "accepted").where(F.col("reason").isNotNull()).count() == 0

@@ -1,4 +1,4 @@
-"""The original exercises' small inputs with hand-derived answers."""
+"""Small hand-built scenarios with hand-derived answers."""
 
 from __future__ import annotations
 
