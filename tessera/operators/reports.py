@@ -8,7 +8,7 @@ is forced into a broadcast unless its size is bounded by construction.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
 def line_discount_amount() -> Column:
@@ -190,3 +190,33 @@ def line_projection(details: DataFrame) -> DataFrame:
         F.col("order_qty").alias("qty"),
         (F.col("unit_price") * F.col("unit_price_discount")).alias("discount_amount"),
     )
+
+
+def line_revenue() -> Column:
+    """Revenue of an order line net of its discount, exact (decimal(37,8))."""
+    return F.col("order_qty") * F.col("unit_price") * (F.lit(1) - F.col("unit_price_discount"))
+
+
+def sales_by_category_month(headers: DataFrame, details: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue net of discounts per top-level category and calendar month of the
+    order date, with the month's share of the category's revenue in that year.
+
+    Repeated order and line rows count once (lines by detail_id); lines whose order
+    or product is missing drop.  A product's top category is its parent category,
+    or its own category when it has no parent.  The share is computed by a window
+    partitioned by category and year, so no window spans the whole table.
+    """
+    lines = details.dropDuplicates(["detail_id"]).select("order_id", "product_id", line_revenue().alias("_rev"))
+    orders = headers.select("order_id", F.date_trunc("month", "order_date").alias("_month")).distinct()
+    tops = products.select(
+        "product_id", F.coalesce("parent_category_id", "category_id").alias("top_category_id")
+    )
+    monthly = (
+        lines.join(orders, "order_id")
+        .join(tops, "product_id")
+        .groupBy("top_category_id", F.to_date("_month").alias("month"))
+        .agg(F.sum("_rev").cast("decimal(38,8)").alias("revenue"))
+    )
+    year = Window.partitionBy("top_category_id", F.year("month"))
+    share = (F.col("revenue") / F.sum("revenue").over(year)).cast("double")
+    return monthly.withColumn("year_share", F.round(share, 6))

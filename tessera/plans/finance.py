@@ -182,3 +182,21 @@ def _payroll_year_sql() -> str:
 
 
 PAYROLL_YEAR_SQL = _payroll_year_sql()
+
+
+def department_payroll_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After the June 2024 run: per department, how many employees were paid for
+    June and their gross, tax and net totals."""
+    employees, history = _payroll_inputs(spark, tables_dir)
+    updated, _ = finance.payroll_month(employees, history, PAYROLL_YEAR, PAYROLL_MONTH)
+    return finance.department_totals(updated, employees, PAYROLL_YEAR, PAYROLL_MONTH)
+
+
+DEPARTMENT_PAYROLL_SQL = f"""
+SELECT e.department, COUNT(DISTINCT h.employee_id) AS employees_paid,
+       CAST(SUM(h.gross) AS DECIMAL(29,4)) AS gross, CAST(SUM(h.gross - h.net) AS DECIMAL(29,4)) AS tax,
+       CAST(SUM(h.net) AS DECIMAL(29,4)) AS net
+FROM ({PAYROLL_MONTH_SQL}) h JOIN employees e ON e.employee_id = h.employee_id
+WHERE h.year = {PAYROLL_YEAR} AND h.month = {PAYROLL_MONTH} AND h.gross IS NOT NULL
+GROUP BY e.department
+"""

@@ -266,3 +266,27 @@ SELECT order_id,
        COALESCE(ship_date, due_date) AS ship_or_due
 FROM order_headers
 """
+
+
+def category_month_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per top category and month, with its share of the category's year."""
+    return reports.sales_by_category_month(
+        read_table(spark, tables_dir, "order_headers"),
+        read_table(spark, tables_dir, "order_details"),
+        read_table(spark, tables_dir, "products"),
+    )
+
+
+CATEGORY_MONTH_SALES_SQL = """
+WITH m AS (
+  SELECT COALESCE(p.parent_category_id, p.category_id) AS top_category_id,
+         CAST(date_trunc('month', o.order_date) AS DATE) AS month,
+         CAST(SUM(d.order_qty * d.unit_price * (1 - d.unit_price_discount)) AS DECIMAL(38,8)) AS revenue
+  FROM (SELECT DISTINCT ON (detail_id) * FROM order_details) d
+  JOIN (SELECT DISTINCT order_id, order_date FROM order_headers) o ON o.order_id = d.order_id
+  JOIN products p ON p.product_id = d.product_id
+  GROUP BY 1, 2)
+SELECT top_category_id, month, revenue,
+       ROUND(CAST(revenue AS DOUBLE) / CAST(SUM(revenue) OVER (PARTITION BY top_category_id, year(month)) AS DOUBLE), 6) AS year_share
+FROM m
+"""

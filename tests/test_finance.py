@@ -21,6 +21,7 @@ CASES = [
     (plans.unpayable_employees, plans.PAYROLL_EXCEPTIONS_SQL),
     (plans.june_payroll, plans.PAYROLL_MONTH_SQL),
     (plans.payroll_june_to_december, plans.PAYROLL_YEAR_SQL),
+    (plans.department_payroll_summary, plans.DEPARTMENT_PAYROLL_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

@@ -24,6 +24,7 @@ CASES = [
     (sales.order_line_arithmetic, sales.LINE_ARITHMETIC_SQL, False),
     (sales.order_date_arithmetic, sales.DATE_ARITHMETIC_SQL, False),
     (sales.order_status_choices, sales.STATUS_CHOICES_SQL, False),
+    (sales.category_month_sales, sales.CATEGORY_MONTH_SALES_SQL, False),
 ]
 
 
