@@ -25,9 +25,10 @@ def zero_padded(n: Column, width: int) -> Column:
     return F.format_string(f"%0{width}d", n)
 
 
-def digits_as_int(s: Column) -> Column:
-    """Integer value of a text made only of ASCII digits, else NULL."""
-    return F.when(s.rlike("^[0-9]+$") & ~s.contains("\n"), s.try_cast("int"))
+def digits_as_int(s: Column, width: int) -> Column:
+    """Integer value of a text of exactly ``width`` ASCII digits, else NULL."""
+    exact = s.rlike(f"^[0-9]{{{width}}}$") & (F.length(s) == width)
+    return F.when(exact, s.try_cast("int"))
 
 
 def iso_date(s: Column) -> Column:

@@ -295,7 +295,7 @@ def reader_safe_casts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = library.reader_texts(_readers(spark, tables_dir))
     return t.select(
         "reader_id",
-        scalars.digits_as_int(F.substring("pesel", 1, 2)).alias("yy_int"),
+        scalars.digits_as_int(F.substring("pesel", 1, 2), 2).alias("yy_int"),
         scalars.iso_date(F.col("birth_date")).alias("birth"),
         F.to_date("received_at").alias("received_day"),
         F.col("reader_id").cast("string").alias("id_text"),
@@ -304,7 +304,7 @@ def reader_safe_casts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 SAFE_CASTS_SQL = f"""
 SELECT reader_id,
-       CASE WHEN regexp_full_match(substr(pesel, 1, 2), '[0-9]+') THEN TRY_CAST(substr(pesel, 1, 2) AS INTEGER) END AS yy_int,
+       CASE WHEN regexp_full_match(substr(pesel, 1, 2), '[0-9]{{2}}') THEN TRY_CAST(substr(pesel, 1, 2) AS INTEGER) END AS yy_int,
        CASE WHEN regexp_full_match(birth_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(birth_date AS DATE) END AS birth,
        CAST(received_at AS DATE) AS received_day, CAST(reader_id AS VARCHAR) AS id_text
 FROM {READER_TEXT_SQL} t

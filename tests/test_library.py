@@ -126,3 +126,11 @@ def test_ingest_splits_input(spark, sf_mid):
     n = spark.read.parquet(f"{sf_mid}/readers.parquet").count()
     assert decided.count() == n
     assert decided.where(F.col("outcome") == "accepted").where(F.col("reason").isNotNull()).count() == 0
+
+
+def test_safe_casts_need_both_digits(spark):
+    from tessera.functions import scalars
+
+    df = spark.createDataFrame([("85",), ("5",), ("8x",), ("",), (None,), ("٣٤",)], "s string")
+    got = [r[0] for r in df.select(scalars.digits_as_int(F.substring("s", 1, 2), 2)).collect()]
+    assert got == [85, None, None, None, None, None]
