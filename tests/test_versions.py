@@ -1,0 +1,38 @@
+"""Versioned tables: new versions never touch old files, and replays stay readable."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import functions as F
+
+from tessera.sources import tables
+from tessera.sources.versions import VersionedTables
+
+
+def test_replace_from_query_over_itself(spark, tmp_path):
+    root = str(tmp_path / "t")
+    first = tables.write_version(spark.range(10).withColumn("even", F.col("id") % 2 == 0), root)
+    replaced = tables.replace_from_query(first.where("even"), root)
+    assert sorted(r.id for r in replaced.collect()) == [0, 2, 4, 6, 8]
+    current = tables.read_current(spark, root, replaced.schema)
+    assert sorted(r.id for r in current.collect()) == [0, 2, 4, 6, 8]
+    assert first.count() == 10  # the earlier version is still intact
+
+
+def test_replayed_version_is_a_new_attempt(spark, tmp_path):
+    root = str(tmp_path / "s")
+    schema = spark.range(1).schema
+    store = VersionedTables(spark, root, {"data": schema})
+    store.write(0, {"data": spark.range(3)})
+    store.write(0, {"data": spark.range(3)})
+    assert len(os.listdir(os.path.join(root, "data", "v=0"))) == 2
+    assert store.latest() == 0 and store.latest(before=0) is None
+    assert sorted(r.id for r in store.read("data", 0).collect()) == [0, 1, 2]
+
+
+def test_typed_reload_holds_rows_once(spark, sf_small):
+    from tessera.plans import tables as plans
+
+    loaded = plans.typed_rate_load(spark, sf_small)
+    assert loaded.count() == spark.read.parquet(f"{sf_small}/currency_rates.parquet").count()
