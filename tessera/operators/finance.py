@@ -18,10 +18,6 @@ class RepriceRefused(RuntimeError):
     """A price to reprice has no, or more than one, base price, or a zero rate."""
 
 
-class PayrollRefused(RuntimeError):
-    """Payroll input breaks an assumption of the job."""
-
-
 def price_with_rate(prices: DataFrame, rates: DataFrame) -> DataFrame:
     """Each price row with ``pln_rate``, the rate of its currency (exact match), NULL
     when the currency has none.  Rates hold one row per currency."""
