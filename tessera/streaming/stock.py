@@ -68,10 +68,11 @@ def apply_log_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id:
         "product_id", (F.col("op") != "delete").alias("present"),
         F.when(F.col("op") != "delete", F.col("qty")).alias("qty"), "seq",
     )
-    last = F.max_by(F.struct("present", "qty", "seq"), F.col("seq"))
-    new_state = (
-        state.unionByName(applied).groupBy("product_id").agg(last.alias("s"))
-        .select("product_id", "s.present", "s.qty", "s.seq")
+    # Sequence numbers are unique, so every max_by picks the same (latest) change.
+    new_state = state.unionByName(applied).groupBy("product_id").agg(
+        F.max_by("present", "seq").alias("present"),
+        F.max_by("qty", "seq").alias("qty"),
+        F.max("seq").alias("seq"),
     )
     store.write(batch_id, {"state": new_state, "pending": still_open, "closed": closed_all})
 
