@@ -79,6 +79,20 @@ def enforce_checks(
     return report
 
 
+def column_rule_audit(
+    df: DataFrame,
+    keys: Sequence[str],
+    not_null: Iterable[str] = (),
+    max_length: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Rows breaking ``NOT NULL`` and ``VARCHAR(n)`` column rules: one row per key
+    and broken rule, rules named ``<column>_not_null`` and ``<column>_max_<n>``.
+    Lengths count Unicode characters, spaces included."""
+    rules = {f"{c}_not_null": not_null_rule(c) for c in not_null}
+    rules.update({f"{c}_max_{n}": max_length_rule(c, n) for c, n in (max_length or {}).items()})
+    return rule_violations(df, keys, rules).distinct()
+
+
 def primary_key_audit(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Key values carried by more than one row or with a NULL part, with ``rows``.
     NULLs compare equal for grouping."""

@@ -277,11 +277,7 @@ HAVING COUNT(*) > 1 OR employee_id IS NULL OR year IS NULL OR month IS NULL
 def product_column_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products breaking the name-length and colour-required column rules."""
     products = read_table(spark, tables_dir, "products")
-    rules = {
-        "name_max_50": quality.max_length_rule("name", 50),
-        "color_not_null": quality.not_null_rule("color"),
-    }
-    return quality.rule_violations(products, ["product_id"], rules).distinct()
+    return quality.column_rule_audit(products, ["product_id"], not_null=["color"], max_length={"name": 50})
 
 
 COLUMN_RULE_AUDIT_SQL = """
