@@ -134,3 +134,12 @@ def test_safe_casts_need_both_digits(spark):
     df = spark.createDataFrame([("85",), ("5",), ("8x",), ("",), (None,), ("٣٤",)], "s string")
     got = [r[0] for r in df.select(scalars.digits_as_int(F.substring("s", 1, 2), 2)).collect()]
     assert got == [85, None, None, None, None, None]
+
+
+def test_table_function_takes_its_argument(spark, sf_mid):
+    plans.overdue_readers_from_sql(spark, sf_mid)
+    via_sql = sorted(tuple(r) for r in spark.sql("SELECT * FROM overdue_readers(2500)").collect())
+    readers = spark.read.parquet(f"{sf_mid}/readers.parquet")
+    loans = spark.read.parquet(f"{sf_mid}/loans.parquet")
+    direct = library.overdue_readers(readers, loans, 2500, plans.OVERDUE_AS_OF)
+    assert via_sql == sorted(tuple(r) for r in direct.collect())

@@ -26,3 +26,27 @@ def _jobs():
 def test_plan_has_no_forbidden_operator(spark, sf_small, job):
     plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert not [op for op in FORBIDDEN if op in plan]
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_point_lookup_reaches_the_scan(spark, sf_small):
+    plan = _plan(tables.product_by_key(spark, sf_small))
+    assert "EqualTo(product_id,1001)" in plan
+
+
+def test_nested_filter_reaches_the_scan(spark, sf_small):
+    plan = _plan(documents.loans_of_book_year(spark, sf_small))
+    assert "EqualTo(copy.book.year,2001)" in plan
+    assert "isbn" not in plan and "author" not in plan  # unused nested fields are pruned
+
+
+def test_reports_do_not_read_unused_wide_columns(spark, sf_small):
+    plan = _plan(sales.discount_savings_report(spark, sf_small))
+    assert "comment" not in plan and "addresses" not in plan
+
+
+def test_status_filter_reaches_the_scan(spark, sf_small):
+    assert "EqualTo(status,5)" in _plan(sales.late_shipments(spark, sf_small))
