@@ -170,7 +170,7 @@ def payroll_june_to_december(spark: SparkSession, tables_dir: str) -> DataFrame:
     for month in PAYROLL_MONTHS:
         year_rows, exceptions = finance.payroll_month(employees, year_rows, PAYROLL_YEAR, month)
         exceptions.write.mode("append").parquet(f"{folder}/exceptions")
-        year_rows = tables.write_version(year_rows, f"{folder}/salary_history_{PAYROLL_YEAR}")
+        year_rows = tables.write_version(year_rows, f"{folder}/salary_history_{PAYROLL_YEAR}", version=month)
     return other_years.unionByName(year_rows)
 
 

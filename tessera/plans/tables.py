@@ -35,12 +35,10 @@ SCAN_PRODUCTS_SQL = "SELECT * FROM products"
 
 
 def typed_rate_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load currency_rates into a rate table with its declared schema and read it
-    back.  The table is loaded twice, as a daily reload would: the second load
-    drops the first and recreates the table, so it holds each row once."""
+    """Load currency_rates into a rate table with its declared schema, dropping any
+    earlier contents, and read it back."""
     target = f"{fresh_dir(spark, 'currency_rates')}/table"
     rates = read_table(spark, tables_dir, "currency_rates")
-    tables.load_typed_table(rates, RATE_SCHEMA, target)
     return tables.load_typed_table(rates, RATE_SCHEMA, target)
 
 

@@ -29,11 +29,14 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_version(df: DataFrame, root: str) -> DataFrame:
-    """Make ``df`` the next version of the table at ``root`` and return it read back.
-    Earlier versions stay on disk untouched; readers of the table see the new one."""
+def write_version(df: DataFrame, root: str, version: int | None = None) -> DataFrame:
+    """Make ``df`` the next version of the table at ``root`` (or version ``version``,
+    when the caller numbers them) and return it read back.  Earlier versions stay on
+    disk untouched; readers of the table see the new one."""
     store = VersionedTables(df.sparkSession, root, {"data": df.schema})
-    return store.write(store.next_version(), {"data": df})["data"]
+    if version is None:
+        version = store.next_version()
+    return store.write(version, {"data": df})["data"]
 
 
 def read_current(spark, root: str, schema: StructType) -> DataFrame:

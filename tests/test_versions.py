@@ -31,8 +31,12 @@ def test_replayed_version_is_a_new_attempt(spark, tmp_path):
     assert sorted(r.id for r in store.read("data", 0).collect()) == [0, 1, 2]
 
 
-def test_typed_reload_holds_rows_once(spark, sf_small):
-    from tessera.plans import tables as plans
-
-    loaded = plans.typed_rate_load(spark, sf_small)
-    assert loaded.count() == spark.read.parquet(f"{sf_small}/currency_rates.parquet").count()
+def test_typed_reload_drops_earlier_contents(spark, sf_small, tmp_path):
+    from tessera.plans.tables import RATE_SCHEMA
+
+    root = str(tmp_path / "rates")
+    rates = spark.read.parquet(f"{sf_small}/currency_rates.parquet")
+    tables.load_typed_table(rates, RATE_SCHEMA, root)
+    reloaded = tables.load_typed_table(rates.limit(3), RATE_SCHEMA, root)
+    assert reloaded.count() == 3
+    assert tables.read_current(spark, root, RATE_SCHEMA).count() == 3
