@@ -155,3 +155,36 @@ def degree_above(
         .where(F.col("degree") > more_than)
     )
     return nodes_with_label(nodes, label).join(degrees, "element_id")
+
+
+# Relationship types counted per movie by the cast summary, with their output columns.
+CAST_COLUMNS = {
+    "ACTED_IN": "actors",
+    "DIRECTED": "directors",
+    "PRODUCED": "producers",
+    "WROTE": "writers",
+    "REVIEWED": "reviewers",
+}
+
+
+def cast_summary(nodes: DataFrame, rels: DataFrame, person_label: str = "Person", movie_label: str = "Movie") -> DataFrame:
+    """Per movie node: how many distinct people have each relationship type to it.
+
+    (movie, type, person) triples are made distinct first, which also collapses
+    parallel relationships and combines map-side for a movie holding a large share
+    of all relationships; each count is then a plain conditional count.
+    """
+    people = nodes_with_label(nodes, person_label).select(F.col("element_id").alias("src"))
+    triples = (
+        rels.where(F.col("type").isin(*CAST_COLUMNS))
+        .join(people, "src", "left_semi")
+        .select("dst", "type", "src")
+        .distinct()
+    )
+    counts = triples.groupBy(F.col("dst").alias("movie_id")).agg(
+        *[F.count_if(F.col("type") == t).alias(c) for t, c in CAST_COLUMNS.items()]
+    )
+    movies = nodes_with_label(nodes, movie_label).select(F.col("element_id").alias("movie_id"), "title")
+    return movies.join(counts, "movie_id", "left").select(
+        "movie_id", "title", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in CAST_COLUMNS.values()]
+    )

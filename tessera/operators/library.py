@@ -130,3 +130,20 @@ def reader_quality_report(readers: DataFrame) -> DataFrame:
     )
     names = ["not_object", "pesel", "surname", "birth_date", "phone_missing", "resent"]
     return totals.unpivot([], [F.col(n).cast("bigint") for n in names], "check", "failing")
+
+
+def loans_by_city_year(readers: DataFrame, loans: DataFrame) -> DataFrame:
+    """Per reader city (the registration's city text; NULL when unknown) and loan
+    year: distinct loans, distinct readers and total loan days (NULL days skipped).
+    Each registration document is parsed once, before the join."""
+    cities = readers.select("reader_id", json_text_fields("doc", ["city"]).city.alias("city"))
+    return (
+        distinct_loans(loans)
+        .join(cities, "reader_id", "left")
+        .groupBy("city", F.year("loan_date").alias("year"))
+        .agg(
+            F.count(F.lit(1)).alias("loans"),
+            F.count_distinct("reader_id").alias("readers"),
+            F.sum("days").alias("total_days"),
+        )
+    )

@@ -203,3 +203,25 @@ JOIN (SELECT node_id, COUNT(*) AS acted_in FROM {_ACTING_LINKS_SQL} x WHERE node
   ON l.node_id = n.element_id
 WHERE n.label = 'Person' AND l.acted_in > 3
 """
+
+
+def movie_cast_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per movie: distinct actors, directors, producers, writers and reviewers."""
+    nodes, rels = _graph(spark, tables_dir)
+    return graph.cast_summary(nodes, rels)
+
+
+MOVIE_CAST_SQL = f"""
+WITH p AS (SELECT DISTINCT r.dst, r.type, r.src FROM {RELS_SQL} r
+           JOIN {NODES_SQL} n ON n.element_id = r.src AND n.label = 'Person'
+           WHERE r.type IN ('ACTED_IN', 'DIRECTED', 'PRODUCED', 'WROTE', 'REVIEWED'))
+SELECT m.element_id AS movie_id, m.title,
+       COUNT(*) FILTER (WHERE p.type = 'ACTED_IN') AS actors,
+       COUNT(*) FILTER (WHERE p.type = 'DIRECTED') AS directors,
+       COUNT(*) FILTER (WHERE p.type = 'PRODUCED') AS producers,
+       COUNT(*) FILTER (WHERE p.type = 'WROTE') AS writers,
+       COUNT(*) FILTER (WHERE p.type = 'REVIEWED') AS reviewers
+FROM {NODES_SQL} m LEFT JOIN p ON p.dst = m.element_id
+WHERE m.label = 'Movie'
+GROUP BY m.element_id, m.title
+"""

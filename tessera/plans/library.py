@@ -331,3 +331,16 @@ def random_name_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """44 distinct random name pairs (seed 42), replacing the pair table's contents."""
     sample = pairs.sample_unique_pairs(_shoppers(spark, tables_dir), PAIR_COUNT, PAIR_SEED)
     return tables.replace_from_query(sample, f"{fresh_dir(spark, 'pairs')}/table")
+
+
+def city_loan_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans, readers and loan days per reader city and loan year."""
+    return library.loans_by_city_year(_readers(spark, tables_dir), _loans(spark, tables_dir))
+
+
+CITY_LOAN_ACTIVITY_SQL = f"""
+SELECT r.city, year(l.loan_date) AS year, COUNT(*) AS loans, COUNT(DISTINCT l.reader_id) AS readers,
+       SUM(l.days) AS total_days
+FROM (SELECT DISTINCT ON (loan_id) * FROM loans) l LEFT JOIN {READER_TEXT_SQL} r ON r.reader_id = l.reader_id
+GROUP BY r.city, year(l.loan_date)
+"""

@@ -20,6 +20,7 @@ CASES = [
     (plans.directed_and_produced, plans.BOTH_RELATIONS_SQL),
     (plans.people_who_never_acted, plans.WITHOUT_RELATION_SQL),
     (plans.busy_actors, plans.DEGREE_FILTER_SQL),
+    (plans.movie_cast_sizes, plans.MOVIE_CAST_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

@@ -28,6 +28,7 @@ CASES = [
     (plans.reader_labels, plans.READER_LABELS_SQL),
     (plans.reader_safe_casts, plans.SAFE_CASTS_SQL),
     (plans.all_name_pairs, plans.ALL_PAIRS_SQL),
+    (plans.city_loan_activity, plans.CITY_LOAN_ACTIVITY_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
