@@ -56,9 +56,11 @@ def sample_unique_pairs(people: DataFrame, n: int, seed: int) -> DataFrame:
     replacement from all pairs of distinct non-NULL names.
 
     Raises :class:`TooManyPairs` when ``n`` exceeds half of all pairs (exactly half
-    is allowed).  Draw ``k`` is pair ``xxhash64(seed, k) mod P``; the first ``n``
-    distinct pair numbers in draw order are kept, which is sampling without
-    replacement.  The same seed gives the same pairs on any cluster layout.
+    is allowed).  Draw ``k`` is the 63-bit hash ``xxhash64(seed, k)``; draws at or
+    above the largest multiple of ``P`` below 2^63 are rejected so the rest map to
+    pair numbers ``mod P`` with equal chances.  The first ``n`` distinct pair numbers
+    in draw order are kept, which is sampling without replacement.  The same seed
+    gives the same pairs on any cluster layout.
     """
     firsts, n_first = indexed_values(people, "first_name", "_fi")
     lasts, n_last = indexed_values(people, "last_name", "_li")
@@ -69,10 +71,16 @@ def sample_unique_pairs(people: DataFrame, n: int, seed: int) -> DataFrame:
     if n <= 0:
         return spark.createDataFrame([], "first_name string, last_name string")
     draws = 2 * n + 64
+    usable = (2**63 // total) * total
     while True:
+        hashed = spark.range(0, draws).select(
+            F.col("id").alias("draw"),
+            F.xxhash64(F.lit(seed), F.col("id")).bitwiseAND(F.lit(2**63 - 1)).alias("h"),
+        )
+        if usable < 2**63:
+            hashed = hashed.where(F.col("h") < F.lit(usable))
         drawn = (
-            spark.range(0, draws)
-            .select(F.col("id").alias("draw"), F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(total)).alias("pair"))
+            hashed.select("draw", F.pmod(F.col("h"), F.lit(total)).alias("pair"))
             .groupBy("pair")
             .agg(F.min("draw").alias("draw"))
             .orderBy("draw")
