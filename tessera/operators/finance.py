@@ -159,7 +159,10 @@ def payroll_month(
         F.when(paid, F.col("_g")).otherwise(F.col("gross")).alias("gross"),
     )
     updated = others.unionByName(month_rows)
-    return updated, payroll_exceptions(employees, history, year, month)
+    exceptions = ytd.where(F.col("earlier_rows") != month - 1).select(
+        "employee_id", F.lit(month).alias("month"), F.lit(year).alias("year")
+    )
+    return updated, exceptions
 
 
 def department_totals(history: DataFrame, employees: DataFrame, year: int, month: int) -> DataFrame:
