@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from tessera.operators.changes import merge_pending_orders
@@ -34,16 +35,18 @@ def current_queue(spark: SparkSession, root: str) -> DataFrame:
     return store.read("queue", store.latest())
 
 
-def run_orders_stream(
+def start_orders_stream(
     spark: SparkSession,
     headers_path: str,
     root: str,
     as_of: dt.datetime,
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Consume every order-header file available at ``headers_path`` (a folder or
-    glob), merging each batch at ``as_of``, and return the queue.  Progress is
-    checkpointed under ``root`` so a later call resumes where this one stopped."""
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Start keeping the queue under ``root`` current from the order-header files at
+    ``headers_path`` (a folder or glob), merging each batch at ``as_of``.  With
+    ``processing_time`` the query keeps running; without it, it drains the files
+    available now and stops.  Progress is checkpointed under ``root``."""
     store = _store(spark, root)
     if store.latest() is None:
         store.write(-1, {"queue": spark.createDataFrame([], QUEUE)})
@@ -51,12 +54,26 @@ def run_orders_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (
+    writer = (
         reader.parquet(headers_path)
         .writeStream.foreachBatch(lambda df, batch_id: apply_orders_batch(spark, root, df, batch_id, as_of))
         .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    else:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def run_orders_stream(
+    spark: SparkSession,
+    headers_path: str,
+    root: str,
+    as_of: dt.datetime,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Consume every order-header file available at ``headers_path`` and return the
+    queue; a later call resumes where this one stopped."""
+    start_orders_stream(spark, headers_path, root, as_of, max_files_per_trigger).awaitTermination()
     return current_queue(spark, root)

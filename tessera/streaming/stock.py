@@ -10,6 +10,7 @@ result equals applying all committed changes in sequence order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     BooleanType, IntegerType, LongType, StringType, StructField, StructType,
 )
@@ -83,27 +84,44 @@ def current_stock(spark: SparkSession, root: str) -> DataFrame:
     return store.read("state", store.latest()).where("present").select("product_id", "qty")
 
 
-def run_stock_stream(
+def start_stock_stream(
     spark: SparkSession,
     log_path: str,
     base: DataFrame,
     root: str,
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Consume every log file available at ``log_path`` (a folder or glob) and return
-    the maintained stock table.  Progress is checkpointed under ``root``, so a later
-    call resumes where this one stopped."""
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Start keeping the stock table under ``root`` current from the log files at
+    ``log_path`` (a folder or glob).  With ``processing_time`` (for example
+    ``"1 minute"``) the query keeps running and picks up new files; without it, it
+    drains the files available now and stops.  Progress is checkpointed under
+    ``root``, so a restarted query resumes where the last one stopped."""
     start_state(spark, root, base)
     schema = spark.read.parquet(log_path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (
+    writer = (
         reader.parquet(log_path)
         .writeStream.foreachBatch(lambda df, batch_id: apply_log_batch(spark, root, df, batch_id))
         .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    else:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def run_stock_stream(
+    spark: SparkSession,
+    log_path: str,
+    base: DataFrame,
+    root: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Consume every log file available at ``log_path`` and return the maintained
+    stock table; a later call resumes where this one stopped."""
+    start_stock_stream(spark, log_path, base, root, max_files_per_trigger).awaitTermination()
     return current_stock(spark, root)

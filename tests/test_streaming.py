@@ -70,3 +70,19 @@ def test_orders_stream_survives_restart(spark, sf_mid, tmp_path):
     expected = changes.merge_pending_orders(spark.createDataFrame([], orders.QUEUE), headers, as_of)
     assert _sorted(resumed) == _sorted(expected)
     assert os.path.isdir(os.path.join(root, "_checkpoint"))
+
+
+def test_long_running_stream_picks_up_new_files(spark, sf_mid, tmp_path):
+    log = spark.read.parquet(f"{sf_mid}/stock_log.parquet")
+    base = spark.read.parquet(f"{sf_mid}/products.parquet").select("product_id", F.col("stock_qty").alias("qty"))
+    source, root = str(tmp_path / "log"), str(tmp_path / "store")
+    log.where("seq % 2 = 0").write.parquet(source)
+    query = stock.start_stock_stream(spark, source, base, root, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        log.where("seq % 2 = 1").write.mode("append").parquet(source)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = changelog.committed_state(base, log, "product_id", "qty")
+    assert _sorted(stock.current_stock(spark, root)) == _sorted(expected)
