@@ -8,6 +8,9 @@ Sub-packages:
 * ``operators`` DataFrame-to-DataFrame jobs (reports, table changes, checks, ...)
 * ``plans``     named jobs that bind the operators to a folder of Parquet tables
 * ``streaming`` Structured Streaming jobs that keep a table current from a log
+
+``python -m tessera --list`` lists the named jobs; ``python -m tessera JOB TABLES_DIR
+OUTPUT`` runs one and writes its result.
 """
 
 __version__ = "0.1.0"
