@@ -89,28 +89,33 @@ def _possible(x: Callable[[str], Column], y: Callable[[str], Column], percent: i
     return sizes & ((both - apart) * (100 + percent) >= 2 * percent * both)
 
 
+def _bitmap(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """A bit for each of ``bits`` buckets: whether an odd number of shingles fall on it."""
+    return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1)
+
+
 def _profiles(docs: DataFrame, words: int, percent: int, loads: np.ndarray) -> DataFrame:
-    """One row per document: a hash that names its shingle set, the set's size, bitmap and
+    """One row per document: a hash that names its shingle set, the set's size, bitmaps and
     commonness, and its rarest shingles, one of which any similar set shares."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, rare, ends = [], [], [0]
+            rows, wide, rare, ends = [], [], [], [0]
             for found in shingle_sets(batch.column(1), words):
                 size, load = len(found), loads[_counter(found)]
                 first = found[np.argsort(load, kind="stable")[: size - (percent * size + 99) // 100 + 1]]
-                flips = np.bincount((found & np.uint64(64 * len(_BITS) - 1)).astype(np.int64), minlength=64 * len(_BITS))
                 common = int(load.mean()) if size else 0
-                rows.append(np.concatenate([[_set_name(found), size, common], np.packbits(flips & 1).view(np.int64)]))
+                rows.append(np.concatenate([[_set_name(found), size, common], _bitmap(found, 64 * len(_BITS)).view(np.int64)]))
+                wide.append(_bitmap(found, max(512, 1 << size.bit_length())).tobytes())
                 rare.append(first.view(np.int64))
                 ends.append(ends[-1] + len(first))
             if rows:
                 tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(rare)))
-                columns = [batch.column(0), *map(pa.array, np.stack(rows).T), tokens]
-                yield pa.RecordBatch.from_arrays(columns, ["doc", "set_id", "size", "common", *_BITS, "rare"])
+                columns = [batch.column(0), *map(pa.array, np.stack(rows).T), pa.array(wide, pa.binary()), tokens]
+                yield pa.RecordBatch.from_arrays(columns, ["doc", "set_id", "size", "common", *_BITS, "bitmap", "rare"])
 
     kind = docs.schema["doc"].dataType.simpleString()
-    return docs.mapInArrow(profile, f"doc {kind}, set_id long, size long, common long, {', '.join(b + ' long' for b in _BITS)}, rare array<long>")
+    return docs.mapInArrow(profile, f"doc {kind}, set_id long, size long, common long, {', '.join(b + ' long' for b in _BITS)}, bitmap binary, rare array<long>")
 
 
 def _shared_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,6 +158,18 @@ def _full_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in ((0, pa.int64()), (1, pa.binary()))], ["set_id", "shingles"])
 
 
+def _close_bitmaps(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The pairs ``(a, b)`` whose bitmaps, which grow with the sets, leave room for enough
+    shared shingles.  The longer bitmap is folded to the shorter one's length."""
+    for batch in batches:
+        keep = []
+        for both, *maps in zip(batch.column(2).to_pylist(), *(batch.column(i).to_pylist() for i in (3, 4)), strict=True):
+            x, y = sorted((np.frombuffer(m, np.uint8) for m in maps), key=len)
+            apart = int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)).sum())
+            keep.append((both - apart) * (100 + percent) >= 2 * percent * both)
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
 def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """The pairs ``(a, b)`` whose full sets are similar enough."""
     for batch in batches:
@@ -178,8 +195,8 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", w
     common; equal sets become one row; the rarest shingles of each set meet in a
     range-partitioned sort that splits even the most common one; two rounds compare each
     set with the most central set that shares a rare shingle, which gives the groups; the
-    matrix of shingles and groups then finds what is left between groups.  Only sets that
-    share a rare shingle are ever built in full a second time.
+    matrix of shingles and groups then finds what is left between groups.  Only sets whose
+    bitmaps agree with another's are built in full.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id).alias("doc"), F.col(text).cast("string").alias("body"))
@@ -188,16 +205,25 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", w
         return write_table(df, fresh_dir(spark, "similar"))
 
     profiles = stored(_profiles(docs, words, percent, _shingle_loads(docs, words)))
-    sets = stored(profiles.where("size > 0 and doc is not null").groupBy("set_id", "size", "common", *_BITS).agg(F.min("doc").alias("doc")))
+    sets = stored(profiles.where("size > 0 and doc is not null").groupBy("set_id", "size", "common", *_BITS, "bitmap").agg(F.min("doc").alias("doc")))
     rare = profiles.join(sets.select("set_id", "doc"), ["set_id", "doc"]).select(F.explode("rare").alias("token"), "set_id")
     tokens = stored(
         rare.repartitionByRange("token", "set_id").sortWithinPartitions("token", "set_id").mapInArrow(_shared_tokens, "token long, set_id long")
     )
-    wanted = tokens.select("set_id").distinct().join(sets.select("set_id", "doc"), "set_id")
-    full = stored(docs.join(wanted, "doc").select("set_id", "body").mapInArrow(lambda b: _full_sets(b, words), "set_id long, shingles binary"))
-    bounds = sets.drop("doc")
+    bounds = sets.drop("doc", "bitmap")
+
+    def possible(x: str, y: str) -> Column:
+        return _possible(lambda c: F.col(f"{x}.{c}"), lambda c: F.col(f"{y}.{c}"), percent)
 
     def linked(pairs: DataFrame) -> DataFrame:
+        for side in ("a", "b"):
+            pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("size").alias(f"n_{side}"), F.col("bitmap").alias(f"of_{side}")), side)
+        pairs = pairs.select("a", "b", F.expr("n_a + n_b"), "of_a", "of_b")
+        pairs = stored(pairs.mapInArrow(lambda b: _close_bitmaps(b, percent), "a long, b long"))
+        # Written first, so that Spark knows how few texts are wanted before it reads them.
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        wanted = stored(wanted.join(sets.select("set_id", "doc"), "set_id"))
+        full = stored(docs.join(wanted, "doc").select("set_id", "body").mapInArrow(lambda b: _full_sets(b, words), "set_id long, shingles binary"))
         for side in ("a", "b"):
             pairs = pairs.join(full.select(F.col("set_id").alias(side), F.col("shingles").alias(f"of_{side}")), side)
         return stored(pairs.select("a", "b", "of_a", "of_b").mapInArrow(lambda b: _similar(b, percent), "a long, b long"))
@@ -212,7 +238,7 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", w
         )
         pairs = sized.join(heads.where("low < high"), ["token", "like"]).where("group != head.group").select(F.col("head.set_id").alias("a"), F.col("set_id").alias("b"))
         x, y = (bounds.select(F.col("set_id").alias(side), F.struct("size", *_BITS).alias(f"of_{side}")) for side in ("a", "b"))
-        pairs = pairs.distinct().join(x, "a").join(y, "b").where(_possible(lambda c: F.col(f"of_a.{c}"), lambda c: F.col(f"of_b.{c}"), percent))
+        pairs = pairs.distinct().join(x, "a").join(y, "b").where(possible("of_a", "of_b"))
         found = linked(pairs.select("a", "b"))
         links = found if links is None else links.unionByName(found)
         groups = connected_components(links).withColumnRenamed("node", "set_id")
@@ -221,8 +247,7 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", w
     # The matrix: tokens that several groups hold, and those groups' members to open.
     matrix = grouped.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token")
     members = grouped.join(matrix, "token").join(bounds.drop("common"), "set_id")
-    possible = _possible(lambda c: F.col(f"x.{c}"), lambda c: F.col(f"y.{c}"), percent)
-    across = members.alias("x").join(members.alias("y"), F.expr("x.token = y.token and x.group < y.group") & possible)
+    across = members.alias("x").join(members.alias("y"), F.expr("x.token = y.token and x.group < y.group") & possible("x", "y"))
     rest = linked(across.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
     groups = connected_components(links.unionByName(rest)).withColumnRenamed("node", "set_id")
 
