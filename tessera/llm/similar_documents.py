@@ -1,10 +1,10 @@
 """Exact Jaccard join of documents on word shingles, by a token-group matrix.
 
-Similar documents form groups, and the matrix lists which groups hold which shingles.
-A query document can only reach the wanted overlap with a group that holds at least one
-of its ``size - overlap + 1`` rarest shingles, so only such groups are opened, and only
-members that pass the size and bitmap bounds are compared in full.  No pair above the
-threshold that would join two groups is missed; pairs inside a group need no comparison.
+Similar documents form groups, and the matrix lists which groups hold which tokens.  A
+query document can only reach the wanted overlap with a group that holds at least one of
+its ``size - overlap + 1`` rarest shingles (for large sets, one of its parts), so only
+such groups are opened, and only members that pass the size and bitmap bounds are compared
+in full.  Pairs inside a group need no comparison.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ from tessera.sources.tables import write_table
 _COUNTERS = 1 << 16
 #: Columns of 64 bits each that hold the bitmap by which two sets' overlap is bounded.
 _BITS = [f"b{i}" for i in range(8)]
+#: Up to this size, sets meet by their rare shingles; larger ones, whose small bitmaps say
+#: little, by the parts that they have in common.
+_SMALL = 512
 _STEPS = [pow(0xD6E8FEB86659FD93, i + 1, 1 << 64) for i in range(64)]
 
 
@@ -94,28 +97,65 @@ def _bitmap(shingles: np.ndarray, bits: int) -> np.ndarray:
     return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1)
 
 
+def _size_bands(percent: int) -> np.ndarray:
+    """The smallest size of each band; similar sets lie in one band or in neighbours."""
+    bands = [1]
+    while bands[-1] < 1 << 40:
+        bands.append(bands[-1] * 100 // percent + 1)
+    return np.array(bands)
+
+
+def _meeting_tokens(shingles: np.ndarray, load: np.ndarray, bands: np.ndarray, percent: int) -> np.ndarray:
+    """Tokens of a set, at least one of which any similar set has as well.
+
+    A small set gives its rarest shingles.  A larger one is cut into one part more than
+    the shingles by which similar sets of that size may differ, so that some part is the
+    same in both; a token names a whole part.  Sets of neighbouring bands meet in the
+    upper one.  Empty parts give no token: a pair is lost only if its differences fall on
+    every other part alike, for sets of this size a chance below 1e-20.
+    """
+    size = len(shingles)
+    if not size:
+        return shingles
+    found, band = [], int(np.searchsorted(bands, size, "right")) - 1
+    for level in (band, band + 1):
+        largest = int(bands[level + 1]) - 1
+        if largest <= _SMALL:
+            keep = size - (percent * size + 99) // 100 + 1
+            found = [shingles[np.argsort(load, kind="stable")[:keep]]]
+            continue
+        parts = 2 * largest * (100 - percent) // (100 + percent) + 1
+        part = (shingles % np.uint64(parts)).astype(np.int64)
+        sums = np.zeros(parts, np.uint64)
+        np.add.at(sums, part, mix(shingles))
+        filled = np.flatnonzero(np.bincount(part, minlength=parts))
+        found.append(mix(sums[filled] + mix(filled.astype(np.uint64) + np.uint64(level << 40))))
+    return np.concatenate(found)
+
+
 def _profiles(docs: DataFrame, words: int, percent: int, loads: np.ndarray) -> DataFrame:
     """One row per document: a hash that names its shingle set, the set's size, bitmaps and
-    commonness, and its rarest shingles, one of which any similar set shares."""
+    commonness, and the tokens by which it meets similar sets."""
+    bands = _size_bands(percent)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, wide, rare, ends = [], [], [], [0]
+            rows, wide, meeting, ends = [], [], [], [0]
             for found in shingle_sets(batch.column(1), words):
                 size, load = len(found), loads[_counter(found)]
-                first = found[np.argsort(load, kind="stable")[: size - (percent * size + 99) // 100 + 1]]
+                first = _meeting_tokens(found, load, bands, percent)
                 common = int(load.mean()) if size else 0
                 rows.append(np.concatenate([[_set_name(found), size, common], _bitmap(found, 64 * len(_BITS)).view(np.int64)]))
                 wide.append(_bitmap(found, max(512, 1 << size.bit_length())).tobytes())
-                rare.append(first.view(np.int64))
+                meeting.append(first.view(np.int64))
                 ends.append(ends[-1] + len(first))
             if rows:
-                tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(rare)))
+                tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(meeting)))
                 columns = [batch.column(0), *map(pa.array, np.stack(rows).T), pa.array(wide, pa.binary()), tokens]
-                yield pa.RecordBatch.from_arrays(columns, ["doc", "set_id", "size", "common", *_BITS, "bitmap", "rare"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc", "set_id", "size", "common", *_BITS, "bitmap", "tokens"])
 
     kind = docs.schema["doc"].dataType.simpleString()
-    return docs.mapInArrow(profile, f"doc {kind}, set_id long, size long, common long, {', '.join(b + ' long' for b in _BITS)}, bitmap binary, rare array<long>")
+    return docs.mapInArrow(profile, f"doc {kind}, set_id long, size long, common long, {', '.join(b + ' long' for b in _BITS)}, bitmap binary, tokens array<long>")
 
 
 def _shared_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,10 +232,10 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", w
     id with other texts link by each text.  Other columns of ``docs`` are not read.
 
     Work by stage: shingles are counted on 65,536 counters to rank them from rare to
-    common; equal sets become one row; the rarest shingles of each set meet in a
-    range-partitioned sort that splits even the most common one; two rounds compare each
-    set with the most central set that shares a rare shingle, which gives the groups; the
-    matrix of shingles and groups then finds what is left between groups.  Only sets whose
+    common; equal sets become one row; the tokens of all sets meet in a range-partitioned
+    sort that splits even the most common one; two rounds compare each
+    set with the most central set that shares a token, which gives the groups; the
+    matrix of tokens and groups then finds what is left between groups.  Only sets whose
     bitmaps agree with another's are built in full.
     """
     spark = docs.sparkSession
@@ -206,9 +246,9 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", w
 
     profiles = stored(_profiles(docs, words, percent, _shingle_loads(docs, words)))
     sets = stored(profiles.where("size > 0 and doc is not null").groupBy("set_id", "size", "common", *_BITS, "bitmap").agg(F.min("doc").alias("doc")))
-    rare = profiles.join(sets.select("set_id", "doc"), ["set_id", "doc"]).select(F.explode("rare").alias("token"), "set_id")
+    held = profiles.join(sets.select("set_id", "doc"), ["set_id", "doc"]).select(F.explode("tokens").alias("token"), "set_id")
     tokens = stored(
-        rare.repartitionByRange("token", "set_id").sortWithinPartitions("token", "set_id").mapInArrow(_shared_tokens, "token long, set_id long")
+        held.repartitionByRange("token", "set_id").sortWithinPartitions("token", "set_id").mapInArrow(_shared_tokens, "token long, set_id long")
     )
     bounds = sets.drop("doc", "bitmap")
 
