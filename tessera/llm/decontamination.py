@@ -42,8 +42,13 @@ def _template(words: Column) -> Column:
 
 def _windows(template: Column) -> Column:
     """The hash of each window, by position; none if the text is shorter."""
-    starts = F.when(F.size(template) >= WINDOW, F.sequence(F.lit(1), F.size(template) - (WINDOW - 1)))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(template, i, WINDOW)))
+
+    def hashes(words: Column) -> Column:
+        starts = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(1), F.size(words) - (WINDOW - 1)))
+        return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, WINDOW)))
+
+    # As an element of an array, the template is worked out once, not once for each window.
+    return F.transform(F.array(template), hashes)[0]
 
 
 def benchmark_matches(

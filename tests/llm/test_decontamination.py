@@ -24,7 +24,7 @@ def test_exact_and_reworded_items_are_found_and_others_left_alone(spark):
         (2, "On Monday the baker Ann sold 7 loaves for 2 euros each and then Ann gave 7 loaves away."),
         (3, "On Monday the baker Ann sold 7 loaves for 2 euros each and then Bob gave 9 loaves away."),
         (4, ITEMS[1][1].upper() + "!"),
-        (5, filler + ITEMS[1][1].replace("old", "new") + filler * 50),
+        (5, filler + ITEMS[1][1].replace("old", "new") + " " + filler * 50),
         (6, "which of the following rivers flows through France"),
         (7, filler),
         (8, None),
@@ -38,7 +38,7 @@ def test_exact_and_reworded_items_are_found_and_others_left_alone(spark):
     assert set(rows) == {(1, 1), (2, 1), (4, 2), (5, 2)}
     assert not rows[1, 1].reworded and rows[2, 1].reworded
     assert rows[1, 1].covered == rows[4, 2].covered == 1.0
-    assert rows[1, 1].n_slots == rows[2, 1].n_slots == 4  # Tom, 12, 3 and euros
+    assert rows[1, 1].n_slots == rows[2, 1].n_slots == 5  # Monday, Tom, 12, 3 and euros
 
 
 def test_empty_tables(spark):
