@@ -1,8 +1,9 @@
 """Field text and field types of JSON documents held as strings.
 
-The text of a field is its string value; a JSON number gives its decimal text, and
+The text of a field is its string value; a JSON number gives its plain decimal text, and
 a missing field, a JSON null, or a document that is not a JSON object gives NULL.
-Each document is parsed once per expression by Spark's JSON reader.
+One strict parser decides everything: a document with text after the object, with single
+quotes or with a repeated key is not a JSON object.
 """
 
 from __future__ import annotations
@@ -15,15 +16,25 @@ from pyspark.sql import Column, functions as F
 READER_FIELDS = ("pesel", "surname", "name", "phone", "city", "birth_date", "last_loan")
 
 
+#: Of a parsed one-element array ``v``: whether that element is an object.
+_HOLDS_OBJECT = "coalesce(schema_of_variant(try_variant_get(v, '$[0]', 'variant')) LIKE 'OBJECT<%' AND try_variant_get(v, '$[1]', 'variant') IS NULL, false)"
+
+
+def _of_parsed_sql(doc_sql: str, expression: str) -> str:
+    """``expression`` over ``v``, the document parsed once as the only element of an array;
+    inside one, trailing text is an error or a second element."""
+    return f"transform(array(try_parse_json('[' || {doc_sql} || ']')), v -> {expression})[0]"
+
+
 def is_object_sql(doc_sql: str) -> str:
     """SQL test that a document parses as a JSON object (any other value is false)."""
-    return f"(json_object_keys({doc_sql}) IS NOT NULL)"
+    return _of_parsed_sql(doc_sql, _HOLDS_OBJECT)
 
 
 def text_fields_sql(doc_sql: str, fields: Sequence[str]) -> str:
     """SQL struct holding the text of each named top-level field of a JSON object."""
-    schema = ", ".join(f"`{name}` STRING" for name in fields)
-    return f"CASE WHEN {is_object_sql(doc_sql)} THEN from_json({doc_sql}, '{schema}') END"
+    values = ", ".join(f"'{name}', try_variant_get(v, '$[0].{name}', 'string')" for name in fields)
+    return _of_parsed_sql(doc_sql, f"CASE WHEN {_HOLDS_OBJECT} THEN named_struct({values}) END")
 
 
 def is_json_object(doc: str) -> Column:
@@ -41,5 +52,5 @@ def json_field_type(doc: str, field: str) -> Column:
     null), 'OBJECT<...>', 'ARRAY<...>' ..., or NULL when the field is absent or the
     document does not parse."""
     return F.expr(
-        f"schema_of_variant(try_variant_get(try_parse_json(`{doc}`), '$.{field}', 'variant'))"
+        _of_parsed_sql(f"`{doc}`", f"schema_of_variant(try_variant_get(v, '$[0].{field}', 'variant'))")
     )

@@ -168,15 +168,17 @@ def payroll_month(
 def department_totals(history: DataFrame, employees: DataFrame, year: int, month: int) -> DataFrame:
     """Per department: employees with a paid row for the month, and the exact gross,
     tax (gross - net) and net totals of those rows.  Rows with NULL gross are not
-    paid; history of unknown employees is left out."""
+    paid, and of an employee's repeated rows for the month only that with the smallest
+    id counts; history of unknown employees is left out."""
     paid = history.where(
         (F.col("year") == year) & (F.col("month") == month) & F.col("gross").isNotNull()
     )
+    paid = paid.groupBy("employee_id").agg(F.min(F.struct("id", "gross", "net")).alias("pay")).select("employee_id", "pay.*")
     return (
         paid.join(employees.select("employee_id", "department"), "employee_id")
         .groupBy("department")
         .agg(
-            F.count_distinct("employee_id").alias("employees_paid"),
+            F.count("*").alias("employees_paid"),
             F.sum("gross").cast("decimal(29,4)").alias("gross"),
             F.sum(F.col("gross") - F.col("net")).cast("decimal(29,4)").alias("tax"),
             F.sum("net").cast("decimal(29,4)").alias("net"),

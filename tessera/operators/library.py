@@ -118,7 +118,7 @@ def reader_quality_report(readers: DataFrame) -> DataFrame:
     k = F.col("_k")
 
     def failing(flag: Column) -> Column:
-        return F.sum(F.when(flag, k).otherwise(F.lit(0)))
+        return F.coalesce(F.sum(F.when(flag, k).otherwise(F.lit(0))), F.lit(0))
 
     totals = checked.agg(
         failing(~F.col("is_object")).alias("not_object"),
@@ -126,7 +126,7 @@ def reader_quality_report(readers: DataFrame) -> DataFrame:
         failing(~F.col("surname_ok")).alias("surname"),
         failing(~F.col("birth_ok")).alias("birth_date"),
         failing(F.col("phone").isNull()).alias("phone_missing"),
-        F.sum(k - 1).alias("resent"),
+        F.coalesce(F.sum(k - 1), F.lit(0)).alias("resent"),
     )
     names = ["not_object", "pesel", "surname", "birth_date", "phone_missing", "resent"]
     return totals.unpivot([], [F.col(n).cast("bigint") for n in names], "check", "failing")

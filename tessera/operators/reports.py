@@ -204,7 +204,8 @@ def sales_by_category_month(headers: DataFrame, details: DataFrame, products: Da
     Repeated order and line rows count once (lines by detail_id); lines whose order
     or product is missing drop.  A product's top category is its parent category,
     or its own category when it has no parent.  The share is computed by a window
-    partitioned by category and year, so no window spans the whole table.
+    partitioned by category and year, so no window spans the whole table.  It is NULL
+    in a year without revenue.
     """
     lines = details.dropDuplicates(["detail_id"]).select("order_id", "product_id", line_revenue().alias("_rev"))
     orders = headers.select("order_id", F.date_trunc("month", "order_date").alias("_month")).distinct()
@@ -218,5 +219,5 @@ def sales_by_category_month(headers: DataFrame, details: DataFrame, products: Da
         .agg(F.sum("_rev").cast("decimal(38,8)").alias("revenue"))
     )
     year = Window.partitionBy("top_category_id", F.year("month"))
-    share = (F.col("revenue") / F.sum("revenue").over(year)).cast("double")
+    share = F.try_divide("revenue", F.sum("revenue").over(year)).cast("double")
     return monthly.withColumn("year_share", F.round(share, 6))

@@ -161,11 +161,12 @@ def payroll_june_to_december(spark: SparkSession, tables_dir: str) -> DataFrame:
     Only the 2024 rows can change, so the history is split by year once: other
     years pass through untouched, and the 2024 rows are written as a new version
     after every month.  The next month reads that version, which also cuts the
-    plan's lineage.  Exceptions are appended per month."""
+    plan's lineage.  The other years are written beside them, so after every month the
+    folder holds the whole history.  Exceptions are appended per month."""
     employees, history = _payroll_inputs(spark, tables_dir)
     folder = fresh_dir(spark, "payroll")
     in_year = F.coalesce(F.col("year") == PAYROLL_YEAR, F.lit(False))
-    other_years = history.where(~in_year)
+    other_years = tables.write_table(history.where(~in_year), f"{folder}/salary_history_other_years")
     year_rows = history.where(in_year)
     for month in PAYROLL_MONTHS:
         year_rows, exceptions = finance.payroll_month(employees, year_rows, PAYROLL_YEAR, month)
@@ -193,10 +194,11 @@ def department_payroll_summary(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 DEPARTMENT_PAYROLL_SQL = f"""
-SELECT e.department, COUNT(DISTINCT h.employee_id) AS employees_paid,
+SELECT e.department, COUNT(*) AS employees_paid,
        CAST(SUM(h.gross) AS DECIMAL(29,4)) AS gross, CAST(SUM(h.gross - h.net) AS DECIMAL(29,4)) AS tax,
        CAST(SUM(h.net) AS DECIMAL(29,4)) AS net
-FROM ({PAYROLL_MONTH_SQL}) h JOIN employees e ON e.employee_id = h.employee_id
-WHERE h.year = {PAYROLL_YEAR} AND h.month = {PAYROLL_MONTH} AND h.gross IS NOT NULL
+FROM (SELECT DISTINCT ON (employee_id) * FROM ({PAYROLL_MONTH_SQL}) p
+      WHERE year = {PAYROLL_YEAR} AND month = {PAYROLL_MONTH} AND gross IS NOT NULL ORDER BY employee_id, id) h
+JOIN employees e ON e.employee_id = h.employee_id
 GROUP BY e.department
 """

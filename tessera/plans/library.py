@@ -146,8 +146,10 @@ BIRTH_FLAGS_SQL = f"SELECT reader_id, pesel, birth_date, birth_ok FROM {READER_C
 
 def ingest_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append valid registrations to a reader table and quarantine the rest with the
-    first failed check; returns every registration's outcome."""
-    decided = library.validated_ingest(_readers(spark, tables_dir)).checkpoint(eager=True)
+    first failed check, as received, so that they can be repaired; returns every
+    registration's outcome."""
+    registrations = _readers(spark, tables_dir)
+    decided = library.validated_ingest(registrations).checkpoint(eager=True)
     folder = fresh_dir(spark, "readers")
     reader_table = f"{folder}/readers"
     columns = ["reader_id", "pesel", "surname", "city", "birth_date", "last_loan"]
@@ -155,7 +157,8 @@ def ingest_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
     readers = tables.write_version(empty, reader_table)
     accepted = decided.where(F.col("outcome") == "accepted").select(*columns)
     tables.write_version(tables.append_rows(readers, accepted), reader_table)
-    decided.where(F.col("outcome") == "rejected").select("reader_id", "reason").write.parquet(f"{folder}/quarantine")
+    rejected = decided.where(F.col("outcome") == "rejected").select("reader_id", "reason")
+    registrations.join(rejected, "reader_id").write.parquet(f"{folder}/quarantine")
     return decided
 
 

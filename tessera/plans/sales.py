@@ -287,6 +287,6 @@ WITH m AS (
   JOIN products p ON p.product_id = d.product_id
   GROUP BY 1, 2)
 SELECT top_category_id, month, revenue,
-       ROUND(CAST(revenue AS DOUBLE) / CAST(SUM(revenue) OVER (PARTITION BY top_category_id, year(month)) AS DOUBLE), 6) AS year_share
+       ROUND(CAST(revenue AS DOUBLE) / NULLIF(CAST(SUM(revenue) OVER (PARTITION BY top_category_id, year(month)) AS DOUBLE), 0), 6) AS year_share
 FROM m
 """
