@@ -85,6 +85,31 @@ def search_in_range(units: np.ndarray, edges: np.ndarray, queries: np.ndarray, l
     return found
 
 
+def _link_counts(a: np.ndarray, b: np.ndarray, copies: np.ndarray, homes: np.ndarray, shard: int) -> np.ndarray:
+    """How many rows one shard adds to each vector's links, when its own vectors ``a`` were
+    found to be linked with ``b``.  Each vector counts in its own shard, the first of its
+    ``homes``; a shard counts for another one's vector only those links that it cannot see."""
+    local = homes[b, 0] == shard
+    low, high = np.divmod(np.unique(np.minimum(a, b)[local] * len(copies) + np.maximum(a, b)[local]), len(copies))
+    a, b = a[~local], b[~local]
+    unseen = np.ones(len(a), bool)
+    for home in homes.T:
+        unseen &= home[a] != homes[b, 0]
+    sides = [(low, high), (high, low), (a, b), (b[unseen], a[unseen])]
+    return sum(np.bincount(x, copies[y], len(copies)) for x, y in sides).astype(np.int64)
+
+
+def _joining_links(queries: np.ndarray, found: list[np.ndarray], size: int) -> Iterator[tuple[int, int]]:
+    """Of all links of a shard, just enough to connect what they connect."""
+    group = np.arange(size)
+    for query, own in zip(queries.tolist(), found, strict=True):
+        groups, first = np.unique(group[own], return_index=True)
+        apart = groups != group[query]
+        if apart.any():
+            yield from ((query, other) for other in own[first[apart]].tolist())
+            group[np.isin(group, groups)] = group[query]
+
+
 def similar_vectors(vectors: DataFrame, least: float = 0.98, id: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
     """Link vectors of one label whose cosine, in double precision, is ``least`` or more.
 
@@ -92,7 +117,8 @@ def similar_vectors(vectors: DataFrame, least: float = 0.98, id: str = "vec_id",
     ``component_id`` (the smallest id that links reach from it) and ``kept``, whether that
     is its own.  Rows with a null id or label, and vectors that are null, empty or zero or
     hold null or non-finite components, are linked with nothing.  Equal vectors count as
-    one until the end, so large groups of copies cost one row.
+    one until the end, so large groups of copies cost one row.  Shards return counts and
+    the links that join groups, never all pairs of a group of near copies.
 
     Each shard audits its walks against all pairs for one query in 16; if it missed more
     than one link in 100, it compares all its pairs instead.
@@ -106,9 +132,10 @@ def similar_vectors(vectors: DataFrame, least: float = 0.98, id: str = "vec_id",
     usable = F.col("vec").isNotNull() & F.col("label").isNotNull() & F.exists("v", lambda x: x != 0)
     usable &= F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))  # NaN is above infinity
     valid = rows.where(F.coalesce(usable, F.lit(False)))
-    distinct = stored(valid.groupBy("label", "v").agg(F.min("vec").alias("node"), F.count("*").alias("copies")))
+    distinct = valid.groupBy("label", "v").agg(F.min("vec").alias("first"), F.count("*").alias("copies"))
+    distinct = stored(distinct.withColumn("node", F.xxhash64("label", "v")))  # ids may repeat with other vectors
 
-    sample = distinct.where(F.expr(f"pmod(xxhash64(node), {PER_CENTRE}) = 0")).orderBy(F.xxhash64("node")).limit(MAX_CENTRES)
+    sample = distinct.where(F.expr(f"pmod(node, {PER_CENTRE}) = 0")).orderBy("node").limit(MAX_CENTRES)
     centres: dict[tuple, list] = {}
     for row in sample.select("label", "v").collect():  # at most MAX_CENTRES rows
         centres.setdefault((row["label"], len(row["v"])), []).append(row["v"])
@@ -121,17 +148,17 @@ def similar_vectors(vectors: DataFrame, least: float = 0.98, id: str = "vec_id",
                 own = centres.get(key)
                 near = np.zeros((len(part), 1), int) if own is None else np.argsort(-(_unit(part["v"]) @ own.T), axis=1)[:, :SHARDS]
                 for rank in range(near.shape[1]):
-                    yield part.assign(shard=near[:, rank], main=rank == 0)
+                    yield part.assign(shard=near[:, rank], homes=list(near))
 
     kind = distinct.schema["label"].dataType.simpleString()
-    node = distinct.schema["node"].dataType.simpleString()
-    shards = stored(distinct.select("label", "node", "v").mapInPandas(deal, f"label {kind}, node {node}, v array<double>, dims int, shard int, main boolean"))
+    columns = f"label {kind}, node long, v array<double>, copies long, dims int, shard int, homes array<int>"
+    shards = stored(distinct.select("label", "node", "v", "copies").mapInPandas(deal, columns))
 
     def build(part: pd.DataFrame) -> pd.DataFrame:
         nodes = part["node"].to_numpy()
         return pd.DataFrame({"node": nodes, "near": [nodes[x] for x in pruned_neighbours(_unit(part["v"]))]})
 
-    graph = shards.groupBy("label", "dims", "shard").applyInPandas(build, f"node {node}, near array<{node}>")
+    graph = shards.groupBy("label", "dims", "shard").applyInPandas(build, "node long, near array<long>")
     graph = graph.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
 
     def link(part: pd.DataFrame) -> pd.DataFrame:
@@ -141,22 +168,24 @@ def similar_vectors(vectors: DataFrame, least: float = 0.98, id: str = "vec_id",
         edges = np.full((len(nodes), max(1, *map(len, near))), -1)
         for i, own in enumerate(near):
             edges[i, : len(own)] = own
-        queries = np.flatnonzero(part["main"].to_numpy())
+        homes, shard = np.stack(part["homes"]), int(part["shard"].iloc[0])
+        queries = np.flatnonzero(homes[:, 0] == shard)
         found = search_in_range(units, edges, queries, least)
         audited = range(0, len(queries), 16)
         true = sum(int((units @ units[queries[i]] >= least).sum()) for i in audited)
         if sum(len(found[i]) for i in audited) < 0.99 * true:
             found = [np.flatnonzero(units @ units[q] >= least) for q in queries]
         a, b = np.repeat(queries, [len(x) for x in found]), np.concatenate([np.zeros(0, int), *found])
-        return pd.DataFrame({"a": np.minimum(nodes[a], nodes[b]), "b": np.maximum(nodes[a], nodes[b])})[a != b]
-
-    links = shards.join(graph, "node").groupBy("label", "dims", "shard").applyInPandas(link, f"a {node}, b {node}")
-    links = stored(links.distinct())
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    copies = distinct.select(F.col("node").alias("b"), "copies")
-    reached = both.join(copies, "b").groupBy(F.col("a").alias("node")).agg(F.sum("copies").alias("others"))
-    named = distinct.join(reached, "node", "left").join(connected_components(links), "node", "left")
-    named = named.select(F.col("label").alias("of"), F.col("v").alias("w"), (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n"), F.coalesce("component", "node").alias("c"))
+        counts = _link_counts(a[a != b], b[a != b], part["copies"].to_numpy(), homes, shard)
+        seen, joins = np.flatnonzero(counts), np.array([*_joining_links(queries, found, len(nodes))], int).reshape(-1, 2)
+        return pd.DataFrame({"a": nodes[np.append(seen, joins[:, 0])], "b": nodes[np.append(seen, joins[:, 1])], "n": np.append(counts[seen], 0 * joins[:, 0])})
+
+    links = stored(shards.join(graph, "node").groupBy("label", "dims", "shard").applyInPandas(link, "a long, b long, n long"))
+    reached = links.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("others"))
+    joins = links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    named = distinct.join(reached, "node", "left").join(connected_components(joins), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = named.join(named.groupBy("component").agg(F.min("first").alias("smallest")), "component")
+    named = named.select(F.col("label").alias("of"), F.col("v").alias("w"), (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n"), F.col("smallest").alias("c"))
     linked = valid.join(named, F.expr("label = of and v = w")).select("vec", "n", "c")
     rest = rows.where(~F.coalesce(usable, F.lit(False))).select("vec", F.lit(0).cast("long").alias("n"), F.col("vec").alias("c"))
     return linked.unionByName(rest).select(F.col("vec").alias(id), F.col("n").alias("n_links"), F.col("c").alias("component_id"), F.expr("vec <=> c").alias("kept"))

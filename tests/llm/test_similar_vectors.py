@@ -32,3 +32,20 @@ def test_null_ids_and_an_empty_table(spark):
     frame = spark.createDataFrame([(None, [1.0, 0.0], 1), (4, [1.0, 0.0], 1), (4, [1.0, 0.0], 1)], "vec_id long, embedding array<float>, label int")
     assert sorted(map(tuple, module.similar_vectors(frame).collect()), key=str) == [(4, 1, 4, True), (4, 1, 4, True), (None, 0, None, True)]
     assert module.similar_vectors(frame.limit(0)).count() == 0
+
+
+def test_a_repeated_id_links_by_each_vector(spark):
+    vectors = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.01]), (3, [-1.0, 0.0])]
+    frame = spark.createDataFrame([(i, v, 1) for i, v in vectors], "vec_id long, embedding array<double>, label int")
+    assert sorted(map(tuple, module.similar_vectors(frame).collect())) == [(1, 0, 1, True), (1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+
+
+def test_near_copies_in_many_shards_return_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(module, "PER_CENTRE", 300)
+    joins = []
+    monkeypatch.setattr(module, "connected_components", lambda links, real=module.connected_components: (joins.append(links.count()), real(links))[1])
+    close = np.random.default_rng(3).normal(size=(600, 8)) * 0.001 + 1
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(close)], "vec_id long, embedding array<double>, label int")
+    found = module.similar_vectors(frame).collect()
+    assert {r.component_id for r in found} == {0}
+    assert min(r.n_links for r in found) >= 0.99 * 599 and joins[0] < 4 * 600
