@@ -154,9 +154,9 @@ def ingest_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
     reader_table = f"{folder}/readers"
     columns = ["reader_id", "pesel", "surname", "city", "birth_date", "last_loan"]
     empty = spark.createDataFrame([], decided.select(*columns).schema)
-    readers = tables.write_version(empty, reader_table)
+    tables.write_version(empty, reader_table)
     accepted = decided.where(F.col("outcome") == "accepted").select(*columns)
-    tables.write_version(tables.append_rows(readers, accepted), reader_table)
+    tables.append_to_table(accepted, reader_table)
     rejected = decided.where(F.col("outcome") == "rejected").select("reader_id", "reason")
     registrations.join(rejected, "reader_id").write.parquet(f"{folder}/quarantine")
     return decided

@@ -56,8 +56,8 @@ def append_missing_currencies(spark: SparkSession, tables_dir: str) -> DataFrame
         .distinct()
         .join(rates.select("currency"), "currency", "left_anti")
     )
-    appended = tables.append_rows(rates, missing, {"quoted_at": DEFAULT_QUOTED_AT})
-    return tables.replace_from_query(appended, target)
+    rows = tables.rows_to_append(rates.schema, missing, {"quoted_at": DEFAULT_QUOTED_AT})
+    return tables.append_to_table(rows, target)
 
 
 APPEND_CURRENCIES_SQL = """

@@ -34,9 +34,15 @@ def write_version(df: DataFrame, root: str, version: int | None = None) -> DataF
     when the caller numbers them) and return it read back.  Earlier versions stay on
     disk untouched; readers of the table see the new one."""
     store = VersionedTables(df.sparkSession, root, {"data": df.schema})
-    if version is None:
-        version = store.next_version()
-    return store.write(version, {"data": df})["data"]
+    written = store.replace({"data": df}) if version is None else store.write(version, {"data": df})
+    return written["data"]
+
+
+def append_to_table(rows: DataFrame, root: str) -> DataFrame:
+    """Add ``rows`` to the table at ``root`` and return the whole table.  The rows that it
+    already holds are neither read nor written again."""
+    VersionedTables(rows.sparkSession, root, {"data": rows.schema}).append({"data": rows})
+    return read_current(rows.sparkSession, root, rows.schema)
 
 
 def read_current(spark, root: str, schema: StructType) -> DataFrame:
@@ -60,7 +66,7 @@ def load_typed_table(df: DataFrame, schema: StructType, root: str) -> DataFrame:
     The new contents become the table's next version, so whatever the table held
     before is no longer visible.  Parquet accepts but does not enforce NOT NULL, so
     the required columns are checked with one aggregate first; a NULL raises
-    :class:`NullInRequiredColumn` and nothing is written.
+    :class:`NullInRequiredColumn` and leaves no table at ``root``.
     """
     typed = conform(df, schema)
     required = [f.name for f in schema.fields if not f.nullable]
@@ -70,22 +76,21 @@ def load_typed_table(df: DataFrame, schema: StructType, root: str) -> DataFrame:
         ).first()
         bad = {c: nulls[c] for c in required if nulls[c]}
         if bad:
+            earlier = VersionedTables(df.sparkSession, root, {"data": schema})
+            if earlier.latest() is not None:
+                earlier.replace(None)
             raise NullInRequiredColumn(f"NULL in required columns: {bad}")
-    loaded = write_version(typed, root)
-    return loaded
+    return write_version(typed, root)
 
 
-def append_rows(
-    target: DataFrame, rows: DataFrame, defaults: Mapping[str, Any] | None = None
+def rows_to_append(
+    schema: StructType, rows: DataFrame, defaults: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """``INSERT`` rows that name only some of ``target``'s columns.
-
-    Omitted columns take the value in ``defaults`` or NULL.  Returns the table after
-    the append: the old rows unchanged followed by the new ones.
-    """
+    """Rows that name only some of ``schema``'s columns, completed for an append: omitted
+    columns take the value in ``defaults`` or NULL."""
     defaults = dict(defaults or {})
     filled: list[Column] = []
-    for f in target.schema.fields:
+    for f in schema.fields:
         if f.name in rows.columns:
             value = F.col(f.name)
         elif f.name in defaults:
@@ -93,7 +98,7 @@ def append_rows(
         else:
             value = F.lit(None)
         filled.append(value.cast(f.dataType).alias(f.name))
-    return target.unionByName(rows.select(*filled))
+    return rows.select(*filled)
 
 
 def replace_from_query(query: DataFrame, root: str) -> DataFrame:

@@ -7,6 +7,10 @@ complete.  A repeated write of the same version (a retried job or a replayed
 stream batch) adds another complete attempt; readers take any recorded one, since
 equal inputs give equal contents.  Replacing a table is writing its next version,
 so a plan may read version ``n`` while writing ``n + 1``.
+
+An append writes only its new rows, as a further part of the current version, so several
+jobs may append at once.  A job that replaces a table first claims the next version; if
+another has claimed it, the job stops with :class:`ConcurrentChange`.
 """
 
 from __future__ import annotations
@@ -19,6 +23,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 
+class ConcurrentChange(RuntimeError):
+    """Another job is changing the table, or has changed it in the meantime."""
+
+
 class VersionedTables:
     """A group of tables written together, version by version, under ``root``."""
 
@@ -33,7 +41,7 @@ class VersionedTables:
 
     def _entries(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema("v bigint, attempt string").parquet(self._manifest)
+            return self.spark.read.schema("v bigint, attempt string, part boolean").parquet(self._manifest)
         except AnalysisException:
             return None
 
@@ -53,12 +61,64 @@ class VersionedTables:
     def read(self, name: str, version: int) -> DataFrame:
         """Table ``name`` as of complete version ``version``."""
         entries = self._entries()
-        attempt = None
+        found = None
         if entries is not None:
-            attempt = entries.where(F.col("v") == version).agg(F.max("attempt")).first()[0]
-        if attempt is None:
+            part = F.coalesce("part", F.lit(False))
+            whole, parts = F.max(F.when(~part, F.col("attempt"))), F.collect_set(F.when(part, F.col("attempt")))
+            found = entries.where(F.col("v") == version).agg(whole.alias("whole"), parts.alias("parts")).first()
+        if found is None or found["whole"] is None:
             raise LookupError(f"{self.root} has no complete version {version}")
-        return self.spark.read.schema(self.schemas[name]).parquet(f"{self.root}/{name}/v={version}/{attempt}")
+        folders = [f"{self.root}/{name}/v={version}/{attempt}" for attempt in (found["whole"], *found["parts"])]
+        return self.spark.read.schema(self.schemas[name]).parquet(*folders)
+
+    def _record(self, version: int, attempt: str | None, part: bool = False) -> None:
+        row = self.spark.createDataFrame([(version, attempt, part)], "v bigint, attempt string, part boolean")
+        row.write.mode("append").parquet(self._manifest)
+
+    def _claims(self, version: int, attempt: str) -> bool:
+        """Whether jobs other than ``attempt`` hold a claim to ``version`` or a later one."""
+        try:
+            claims = self.spark.read.schema("v bigint, attempt string, held boolean").parquet(f"{self.root}/_claims")
+        except AnalysisException:
+            return False
+        others = claims.where((F.col("v") >= version) & (F.col("attempt") != attempt)).groupBy("attempt").agg(F.min("held").alias("held"))
+        return not others.where("held").isEmpty()
+
+    def _claim(self, version: int, attempt: str, held: bool = True) -> None:
+        row = self.spark.createDataFrame([(version, attempt, held)], "v bigint, attempt string, held boolean")
+        row.write.mode("append").parquet(f"{self.root}/_claims")
+
+    def replace(self, tables: Mapping[str, DataFrame] | None) -> dict[str, DataFrame]:
+        """Write ``tables`` as the next version, or with None drop the tables.
+
+        Each job records its claim before it looks for others, so of two jobs at least one
+        sees the other and stops; if both do, both stop and may try again.  A failed write
+        gives its claim back.  After a job that died, :meth:`write` with the version's
+        number writes it all the same.
+        """
+        version, attempt = self.next_version(), uuid.uuid4().hex
+        self._claim(version, attempt)
+        try:
+            if self._claims(version, attempt):
+                raise ConcurrentChange(f"another job is writing version {version} of {self.root}")
+            if tables is not None:
+                return self.write(version, tables)
+            self._record(version, None)
+            return {}
+        except Exception:
+            self._claim(version, attempt, held=False)
+            raise
+
+    def append(self, tables: Mapping[str, DataFrame]) -> None:
+        """Add rows to the current version; only the new rows are written."""
+        version, attempt = self.latest(), uuid.uuid4().hex
+        if version is None:
+            raise LookupError(f"no table at {self.root}")
+        for name, df in tables.items():
+            df.write.mode("errorifexists").parquet(f"{self.root}/{name}/v={version}/{attempt}")
+        self._record(version, attempt, part=True)
+        if self._claims(version + 1, attempt):
+            raise ConcurrentChange(f"{self.root} was replaced during the append; the new version may lack the rows")
 
     def write(self, version: int, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write every table of ``version`` to new folders, then record the version.
@@ -69,7 +129,5 @@ class VersionedTables:
             path = f"{self.root}/{name}/v={version}/{attempt}"
             df.write.mode("errorifexists").parquet(path)
             written[name] = self.spark.read.schema(self.schemas.get(name, df.schema)).parquet(path)
-        self.spark.createDataFrame([(version, attempt)], "v bigint, attempt string").write.mode(
-            "append"
-        ).parquet(self._manifest)
+        self._record(version, attempt)
         return written

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tessera.sources import tables
-from tessera.sources.versions import VersionedTables
+from tessera.sources.versions import ConcurrentChange, VersionedTables
 
 
 def test_replace_from_query_over_itself(spark, tmp_path):
@@ -40,3 +42,41 @@ def test_typed_reload_drops_earlier_contents(spark, sf_small, tmp_path):
     reloaded = tables.load_typed_table(rates.limit(3), RATE_SCHEMA, root)
     assert reloaded.count() == 3
     assert tables.read_current(spark, root, RATE_SCHEMA).count() == 3
+
+
+def test_appends_write_only_their_rows_and_none_is_lost(spark, tmp_path):
+    root = str(tmp_path / "t")
+    tables.write_version(spark.range(1), root)
+    store = VersionedTables(spark, root, {"data": spark.range(1).schema})
+    before = {f: f.stat().st_mtime_ns for f in (tmp_path / "t" / "data").rglob("*.parquet")}
+    # Two writers that both saw the first contents.
+    for value in (10, 20):
+        store.append({"data": spark.range(value, value + 1)})
+    assert sorted(r.id for r in tables.read_current(spark, root, spark.range(1).schema).collect()) == [0, 10, 20]
+    assert {f: f.stat().st_mtime_ns for f in before} == before
+    assert sum(spark.read.parquet(str(f)).count() for f in (tmp_path / "t" / "data").rglob("*.parquet")) == 3
+
+
+def test_of_two_replacing_writers_one_gets_an_error(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "t")
+    tables.write_version(spark.range(1), root)
+    slow = VersionedTables(spark, root, {"data": spark.range(1).schema})
+    monkeypatch.setattr(slow, "next_version", lambda: 1)  # it looked before the other one wrote
+    tables.write_version(spark.range(5), root)
+    with pytest.raises(ConcurrentChange):
+        slow.replace({"data": spark.range(2)})
+    assert tables.read_current(spark, root, spark.range(1).schema).count() == 5
+    tables.write_version(spark.range(7), root)  # a claim given back is no obstacle
+    assert tables.read_current(spark, root, spark.range(1).schema).count() == 7
+
+
+def test_a_refused_load_leaves_no_table(spark, tmp_path):
+    root = str(tmp_path / "rates")
+    schema = StructType([StructField("code", StringType(), nullable=False)])
+    tables.load_typed_table(spark.createDataFrame([("EUR",)], "code string"), schema, root)
+    with pytest.raises(tables.NullInRequiredColumn):
+        tables.load_typed_table(spark.createDataFrame([(None,)], "code string"), schema, root)
+    with pytest.raises(LookupError):
+        tables.read_current(spark, root, schema)
+    tables.load_typed_table(spark.createDataFrame([("PLN",)], "code string"), schema, root)
+    assert [r.code for r in tables.read_current(spark, root, schema).collect()] == ["PLN"]
