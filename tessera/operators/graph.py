@@ -51,10 +51,9 @@ def create_nodes(nodes: DataFrame, new_nodes: DataFrame) -> DataFrame:
 def create_relationships(nodes: DataFrame, rels: DataFrame, new_rels: DataFrame) -> DataFrame:
     """Add typed, directed relationships; raises :class:`DanglingRelationship` (and
     adds nothing) when an end is not a node."""
-    ids = nodes.select("element_id")
-    missing = new_rels.select(F.explode(F.array("src", "dst")).alias("element_id")).join(
-        ids, "element_id", "left_anti"
-    )
+    ends = new_rels.select(F.explode(F.array("src", "dst")).alias("element_id")).distinct()
+    present = nodes.select("element_id").join(ends, "element_id", "left_semi")  # few, however many nodes there are
+    missing = ends.join(present, "element_id", "left_anti")
     if not missing.isEmpty():
         raise DanglingRelationship("a relationship end is not a node; nothing added")
     return rels.unionByName(new_rels, allowMissingColumns=True)

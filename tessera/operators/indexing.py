@@ -84,9 +84,17 @@ def assign_identity(
     ).drop("_pos")
 
 
+def last_identity(rows: DataFrame, seed: int = 1, step: int = 1, id_col: str = "row_id") -> DataFrame:
+    """The last id that :func:`assign_identity` gives to ``rows``, from their number alone;
+    no row when there are none."""
+    count = rows.agg(F.count("*").alias("n")).where("n > 0")
+    return count.select((F.lit(seed) + F.lit(step) * (F.col("n") - 1)).cast("bigint").alias(id_col))
+
+
 def identity_high_water(loads: DataFrame) -> DataFrame:
     """Last identity issued per table (``IDENT_CURRENT``) and by the latest load
-    (``@@IDENTITY``), from rows ``(table_name, load_seq, id)`` of all loads.
+    (``@@IDENTITY``), from rows ``(table_name, load_seq, id)`` of all loads;
+    the last id of each load is enough.
 
     Ids grow with a positive step, so the last id of a load is its largest.
     Returns ``(scope, last_id)``: one row per table and one row ``'latest'``.

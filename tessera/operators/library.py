@@ -109,27 +109,22 @@ def reader_quality_report(readers: DataFrame) -> DataFrame:
     'not_object', 'pesel', 'surname', 'birth_date', 'phone_missing' and 'resent'
     (the same document text as an earlier registration).
 
-    Every check depends on the document text alone, so documents are grouped first:
-    each distinct text is parsed once, and a group of ``k`` equal texts holds
-    ``k - 1`` resent registrations.
+    The checks run during the scan.  Only a digest of each text and its counts are
+    shuffled, to find the texts that were sent ``k`` times and so resent ``k - 1`` times.
     """
-    groups = readers.groupBy("doc").agg(F.count(F.lit(1)).alias("_k"))
-    checked = with_checks(reader_texts(groups, READER_FIELDS))
-    k = F.col("_k")
-
-    def failing(flag: Column) -> Column:
-        return F.coalesce(F.sum(F.when(flag, k).otherwise(F.lit(0))), F.lit(0))
-
-    totals = checked.agg(
-        failing(~F.col("is_object")).alias("not_object"),
-        failing(~F.col("pesel_ok")).alias("pesel"),
-        failing(~F.col("surname_ok")).alias("surname"),
-        failing(~F.col("birth_ok")).alias("birth_date"),
-        failing(F.col("phone").isNull()).alias("phone_missing"),
-        F.coalesce(F.sum(k - 1), F.lit(0)).alias("resent"),
+    checked = with_checks(reader_texts(readers.select("doc"), READER_FIELDS))
+    failing = {
+        "not_object": ~F.col("is_object"),
+        "pesel": ~F.col("pesel_ok"),
+        "surname": ~F.col("surname_ok"),
+        "birth_date": ~F.col("birth_ok"),
+        "phone_missing": F.col("phone").isNull(),
+    }
+    texts = checked.groupBy(F.sha2("doc", 256).alias("_text")).agg(
+        (F.count("*") - 1).alias("resent"), *[F.count_if(flag).alias(name) for name, flag in failing.items()]
     )
-    names = ["not_object", "pesel", "surname", "birth_date", "phone_missing", "resent"]
-    return totals.unpivot([], [F.col(n).cast("bigint") for n in names], "check", "failing")
+    totals = texts.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*failing, "resent")])
+    return totals.unpivot([], list(totals.columns), "check", "failing")
 
 
 def loans_by_city_year(readers: DataFrame, loans: DataFrame) -> DataFrame:

@@ -140,8 +140,8 @@ def identity_last_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last identity per table and overall after numbering products, then employees."""
     products = read_table(spark, tables_dir, "products").select("product_id")
     employees = read_table(spark, tables_dir, "employees").select("employee_id")
-    load1 = indexing.assign_identity(products, "product_id", seed=1000, step=10, id_col="id")
-    load2 = indexing.assign_identity(employees, "employee_id", seed=100, step=1, id_col="id")
+    load1 = indexing.last_identity(products, seed=1000, step=10, id_col="id")
+    load2 = indexing.last_identity(employees, seed=100, step=1, id_col="id")
     loads = load1.select(F.lit("products").alias("table_name"), F.lit(1).alias("load_seq"), "id").unionByName(
         load2.select(F.lit("employees").alias("table_name"), F.lit(2).alias("load_seq"), "id")
     )

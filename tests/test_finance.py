@@ -1,4 +1,4 @@
-"""Pricing and payroll jobs: SQL checks, the reference's small cases and guards."""
+"""Pricing and payroll jobs: SQL checks, small hand-made cases and guards."""
 
 from __future__ import annotations
 

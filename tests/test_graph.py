@@ -1,4 +1,4 @@
-"""Graph jobs: SQL checks and the reference's small movie graph."""
+"""Graph jobs: SQL checks and a small movie graph."""
 
 from __future__ import annotations
 

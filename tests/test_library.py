@@ -144,3 +144,12 @@ def test_table_function_takes_its_argument(spark, sf_mid):
     loans = spark.read.parquet(f"{sf_mid}/loans.parquet")
     direct = library.overdue_readers(readers, loans, 2500, plans.OVERDUE_AS_OF)
     assert via_sql == sorted(tuple(r) for r in direct.collect())
+
+
+def test_quality_counts_of_hand_made_registrations(spark):
+    # Made up for the test: one text sent three times, two missing texts, one that is no object.
+    docs = ['{"surname": "Nowak"}'] * 3 + [None, None, "[1]"]
+    readers = spark.createDataFrame([(i, d) for i, d in enumerate(docs)], "reader_id bigint, doc string")
+    found = {r.check: r.failing for r in library.reader_quality_report(readers).collect()}
+    assert (found["not_object"], found["phone_missing"], found["resent"]) == (3, 6, 3)
+    assert set(r.failing for r in library.reader_quality_report(readers.limit(0)).collect()) == {0}

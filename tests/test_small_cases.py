@@ -74,3 +74,10 @@ def test_movie_graph_script(spark):
     assert sorted(r.element_id for r in graph.nodes_with_label(nodes, "Movie").collect()) == [1, 2]
     never = graph.without_relation(nodes, rels, "ACTED_IN", "Person", "Movie")
     assert [r.element_id for r in never.collect()] == [4]
+
+
+def test_last_identity_is_known_from_the_count(spark):
+    rows = spark.createDataFrame([(7,), (3,), (5,)], "k int")
+    numbered = indexing.assign_identity(rows, "k", seed=100, step=10)
+    assert indexing.last_identity(rows, seed=100, step=10).first()[0] == max(r.row_id for r in numbered.collect()) == 120
+    assert indexing.last_identity(rows.limit(0)).isEmpty()
