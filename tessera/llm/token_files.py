@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
@@ -25,20 +26,25 @@ _ROWS = 1000
 class _WordEncoder:
     """Encodes texts word by word, remembering each word's ids.
 
-    The tokenizer drops white space and never joins characters across it, and a mark that
-    follows a letter starts a token of its own, so the ids of a text are those of its
-    words in a row.  Texts that hold a special token's name are encoded whole.
+    This holds for tokenizers that drop white space and case and start a token at a mark
+    that follows a letter: the ids of a text are those of its words in a row.  A probe
+    tells whether the tokenizer is one; others, and texts that hold a special token's name,
+    encode whole texts.
     """
 
+    _PROBE = "One  TWO, three.\nIt's 4.5% (five)"
+
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task for each core
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.ids: dict[bytes, bytes] = {}
+        self.by_word = True
+        self.by_word = self.encode([self._PROBE.encode()]) == self._encode([self._PROBE])
 
     def _encode(self, texts: Sequence[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
 
     def _learn(self, words: Iterable[bytes]) -> None:
         parts = {}
@@ -57,7 +63,7 @@ class _WordEncoder:
         if len(self.ids) > _REMEMBERED:
             self.ids.clear()
         lower = [t.lower() for t in texts]
-        whole = [any(s in t for s in self.special) for t in lower]
+        whole = [not self.by_word or any(s in t for s in self.special) for t in lower]
         split = [[] if w else t.split() for t, w in zip(lower, whole, strict=True)]
         self._learn({w for words in split for w in words} - self.ids.keys())
         get = self.ids.__getitem__
@@ -85,7 +91,7 @@ def write_token_files(
     """Write the token ids of every document to new Parquet files under ``folder`` and
     return them read back.
 
-    Files follow ``order`` (by default the id, then the text) from one to the next.  Each
+    Files follow ``order`` (by default the id), then the text, from one to the next.  Each
     row holds ``doc_id``, ``shard`` and ``offset`` (its place among all ids is the sum of
     the earlier shards' ids plus its offset), ``n_tokens``, ``tokens`` ending with
     ``end_id``, and the chosen ``metadata`` columns in a struct, so names cannot clash.
@@ -96,7 +102,7 @@ def write_token_files(
     nulls first.  An empty table writes no rows.  ``tokenizer`` is a tokenizer file that
     all machines can open.
     """
-    keys = list(order) if order is not None else [id, text]
+    keys = list(order) if order is not None else [id]
     rows = docs.select(
         F.col(id).alias("doc_id"),
         F.col(text).cast("string").alias("body"),
@@ -104,7 +110,7 @@ def write_token_files(
         *[(F.col(k) if isinstance(k, str) else k).alias(f"key{i}") for i, k in enumerate(keys)],
     )
     keys = [f"key{i}" for i in range(len(keys))]
-    rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).select("doc_id", "body", "metadata")
+    rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys, "body").select("doc_id", "body", "metadata")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, offset = _encoder(tokenizer), TaskContext.get().partitionId(), 0
