@@ -7,6 +7,7 @@ import zlib
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,9 @@ from tessera.session import fresh_dir, read_table
 _REMEMBERED = 1_000_000
 #: Documents in one batch of written rows.
 _ROWS = 1000
+#: Stands between words that are encoded together; texts that hold it are encoded whole.
+_BETWEEN = "\x01"
+_GAP = f" {_BETWEEN} ".encode()
 
 
 class _WordEncoder:
@@ -38,25 +42,34 @@ class _WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task for each core
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special.append(_BETWEEN.encode())
         self.ids: dict[bytes, bytes] = {}
-        self.by_word = True
-        self.by_word = self.encode([self._PROBE.encode()]) == self._encode([self._PROBE])
+        self.between = self.tokenizer.encode(_BETWEEN, add_special_tokens=False).ids
+        self.by_word = len(self.between) == 1
+        self.by_word = self.by_word and self.encode([self._PROBE.encode()]) == self._encode([self._PROBE])
 
     def _encode(self, texts: Sequence[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
     def _learn(self, words: Iterable[bytes]) -> None:
-        parts = {}
+        parts, new = [], set()
         for word in words:
             stem = word.rstrip(b".,;:!?")
-            whole = len(stem) in (0, len(word)) or not stem.decode(errors="replace")[-1].isalpha()
-            parts[word] = (word, b"") if whole else (stem, word[len(stem) :])
-        new = list({p for both in parts.values() for p in both if p} - self.ids.keys())
-        self.ids.update(zip(new, self._encode([w.decode(errors="replace") for w in new]), strict=True))
-        for word, (stem, mark) in parts.items():
-            if mark:
-                self.ids[word] = self.ids[stem] + self.ids[mark]
+            if len(stem) in (0, len(word)) or not stem.decode(errors="replace")[-1].isalpha():
+                new.add(word)
+            else:
+                parts.append((word, stem, word[len(stem) :]))
+                new.update(parts[-1][1:])
+        new = list(filterfalse(self.ids.__contains__, new))
+        # A call for each word would cost more than the word, so some go together.
+        lines = [b"".join(w + _GAP for w in new[i : i + 16]).decode(errors="replace") for i in range(0, len(new), 16)]
+        found = b"".join(self._encode(lines))
+        ends = 4 * np.flatnonzero(np.frombuffer(found, np.uint32) == self.between[0])
+        starts = np.concatenate([[0], ends + 4])
+        self.ids.update(zip(new, [found[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=False)], strict=True))
+        for word, stem, mark in parts:
+            self.ids[word] = self.ids[stem] + self.ids[mark]
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -65,7 +78,7 @@ class _WordEncoder:
         lower = [t.lower() for t in texts]
         whole = [not self.by_word or any(s in t for s in self.special) for t in lower]
         split = [[] if w else t.split() for t, w in zip(lower, whole, strict=True)]
-        self._learn({w for words in split for w in words} - self.ids.keys())
+        self._learn(filterfalse(self.ids.__contains__, set().union(*split)))
         get = self.ids.__getitem__
         return [
             self._encode([text.decode(errors="replace")])[0] if w else b"".join(map(get, words))
