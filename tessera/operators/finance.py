@@ -184,3 +184,20 @@ def department_totals(history: DataFrame, employees: DataFrame, year: int, month
             F.sum("net").cast("decimal(29,4)").alias("net"),
         )
     )
+
+
+def settle_tax(history: DataFrame) -> DataFrame:
+    """Per employee and year, tax due on the whole year's gross against tax withheld.
+
+    ``balance`` is positive for a refund and negative for tax still owed.  A year with an
+    unpaid month, NULL gross or net, is not ``settled`` and has no amounts.  A month that
+    is recorded twice counts twice, as it does when payroll adds up earlier months.
+    """
+    totals = history.groupBy("employee_id", "year").agg(
+        (F.count_if(F.col("gross").isNull() | F.col("net").isNull()) == 0).alias("settled"),
+        F.sum("gross").cast("decimal(29,4)").alias("_gross"),
+        F.sum(F.col("gross") - F.col("net")).cast("decimal(29,4)").alias("_withheld"),
+    )
+    due = F.expr("cast(round(if(_gross <= 120000, 0.17 * _gross, 20400 + 0.32 * (_gross - 120000)), 4) as decimal(29,4))")
+    amounts = {"gross": F.col("_gross"), "withheld": F.col("_withheld"), "tax_due": due, "balance": (F.col("_withheld") - due).cast("decimal(29,4)")}
+    return totals.select("employee_id", "year", "settled", *[F.when(F.col("settled"), a).alias(name) for name, a in amounts.items()])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -142,3 +143,45 @@ def loans_by_city_year(readers: DataFrame, loans: DataFrame) -> DataFrame:
             F.sum("days").alias("total_days"),
         )
     )
+
+
+def overdue_fines(loans: DataFrame, returns: DataFrame, as_of: dt.date, daily: decimal.Decimal) -> DataFrame:
+    """Per reader, loans kept longer than allowed by ``as_of``, their days over and the fine.
+
+    A loan ends on its earliest return, or on ``as_of`` if it is still out by then.  Loans
+    made later, or without a length, are never overdue.  Copies of a loan or of a return
+    count once.
+    """
+    ends = returns.groupBy("loan_id").agg(F.min("returned_on").alias("_end"))
+
+    def days_over(end: Column) -> Column:
+        return F.datediff(end, "loan_date").cast("long") - F.col("days")
+
+    # Only loans past their due date on as_of can be overdue, so the rest skip the join.
+    past_due = loans.where((F.col("loan_date") <= F.lit(as_of)) & (days_over(F.lit(as_of)) > 0))
+    late = past_due.select("loan_id", "reader_id", "loan_date", "days").dropDuplicates(["loan_id"]).join(ends, "loan_id", "left")
+    late = late.select("reader_id", days_over(F.least("_end", F.lit(as_of))).alias("_over")).where("_over > 0")
+    totals = late.groupBy("reader_id").agg(F.count("*").alias("overdue_loans"), F.sum("_over").alias("overdue_days"))
+    return totals.withColumn("fine", (F.col("overdue_days") * F.lit(daily)).cast("decimal(19,4)"))
+
+
+def _newest(value: str) -> Column:
+    """``value`` of the newest loan in which it is not NULL."""
+    return F.max_by(value, F.when(F.col(value).isNotNull(), F.struct("loan_date", "loan_id"))).alias(value)
+
+
+def catalogue(loans: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Books, copies and loans as three flat tables, from loans that embed both.
+
+    Where loans disagree on a book or a copy, each column keeps the value of the newest
+    loan that has one.  Repeated loans count once.  A loan without a copy, book or ISBN
+    stays in the loan table but describes no book.
+    """
+    flat = loans.select("loan_id", "reader_id", "loan_date", "days", "copy.copy_id", "copy.shelf_mark", "copy.book.*")
+    books = flat.where("isbn is not null").groupBy("isbn").agg(
+        *[_newest(c) for c in ("title", "author", "year", "price", "lent_last_month")],
+        F.count_distinct("copy_id").alias("copies"),
+        F.count_distinct("loan_id").alias("loans"),
+    )
+    copies = flat.where("copy_id is not null").groupBy("copy_id").agg(_newest("shelf_mark"), _newest("isbn"))
+    return books, copies, flat.select("loan_id", "reader_id", "copy_id", "loan_date", "days").distinct()

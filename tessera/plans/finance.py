@@ -202,3 +202,22 @@ FROM (SELECT DISTINCT ON (employee_id) * FROM ({PAYROLL_MONTH_SQL}) p
 JOIN employees e ON e.employee_id = h.employee_id
 GROUP BY e.department
 """
+
+
+def yearly_tax_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settle every employee's tax by year once 2024 is paid.  Writes the settlements, and
+    beside them the employees and years that cannot be settled yet."""
+    folder = fresh_dir(spark, "settlement")
+    settled = tables.write_table(finance.settle_tax(payroll_june_to_december(spark, tables_dir)), f"{folder}/settlements")
+    settled.where(~F.col("settled")).select("employee_id", "year").write.parquet(f"{folder}/unsettled")
+    return settled
+
+
+TAX_SETTLEMENT_SQL = f"""
+SELECT employee_id, year, settled, CASE WHEN settled THEN g END AS gross, CASE WHEN settled THEN w END AS withheld,
+       CASE WHEN settled THEN due END AS tax_due, CASE WHEN settled THEN w - due END AS balance
+FROM (SELECT *, CAST(ROUND(CASE WHEN g <= 120000 THEN 0.17 * g ELSE 20400 + 0.32 * (g - 120000) END, 4) AS DECIMAL(29,4)) AS due
+      FROM (SELECT employee_id, year, COUNT(*) = COUNT(gross - net) AS settled,
+                   CAST(SUM(gross) AS DECIMAL(29,4)) AS g, CAST(SUM(gross - net) AS DECIMAL(29,4)) AS w
+            FROM ({PAYROLL_YEAR_SQL}) h GROUP BY employee_id, year) t) u
+"""

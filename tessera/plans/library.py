@@ -4,6 +4,7 @@ validators, and the name-pair jobs over shoppers."""
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -18,6 +19,10 @@ from tessera.sources import tables
 OVERDUE_DAYS = 2000
 OVERDUE_AS_OF = dt.date(2025, 1, 1)
 
+# Daily fine for overdue loans, and the date up to which it is owed.
+FINE_AS_OF = dt.date(2024, 7, 1)
+DAILY_FINE = decimal.Decimal("0.50")
+
 # Sample size and seed of the random name pairs.
 PAIR_COUNT = 44
 PAIR_SEED = 42
@@ -347,3 +352,42 @@ SELECT r.city, year(l.loan_date) AS year, COUNT(*) AS loans, COUNT(DISTINCT l.re
 FROM (SELECT DISTINCT ON (loan_id) * FROM loans) l LEFT JOIN {READER_TEXT_SQL} r ON r.reader_id = l.reader_id
 GROUP BY r.city, year(l.loan_date)
 """
+
+
+def reader_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each reader owes on 2024-07-01 for loans kept too long."""
+    returns = read_table(spark, tables_dir, "loan_returns")
+    return library.overdue_fines(_loans(spark, tables_dir), returns, FINE_AS_OF, DAILY_FINE)
+
+
+READER_FINES_SQL = f"""
+SELECT reader_id, COUNT(*) AS overdue_loans, CAST(SUM(late) AS BIGINT) AS overdue_days,
+       CAST({DAILY_FINE} * SUM(late) AS DECIMAL(19,4)) AS fine
+FROM (SELECT l.reader_id,
+             datediff('day', l.loan_date, LEAST(COALESCE(r.ended, DATE '{FINE_AS_OF}'), DATE '{FINE_AS_OF}')) - l.days AS late
+      FROM (SELECT DISTINCT ON (loan_id) * FROM loans WHERE loan_date <= DATE '{FINE_AS_OF}') l
+      LEFT JOIN (SELECT loan_id, MIN(returned_on) AS ended FROM loan_returns GROUP BY loan_id) r ON r.loan_id = l.loan_id) d
+WHERE late > 0 GROUP BY reader_id
+"""
+
+
+def book_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the book, copy and loan tables that the loan documents embed; the books."""
+    books, copies, loans = library.catalogue(_loans(spark, tables_dir))
+    folder = fresh_dir(spark, "catalogue")
+    tables.write_table(copies, f"{folder}/copies")
+    tables.write_table(loans, f"{folder}/loans")
+    return tables.write_table(books, f"{folder}/books")
+
+
+def _newest_sql(column: str) -> str:
+    return f"(array_agg({column} ORDER BY loan_date DESC, loan_id DESC) FILTER (WHERE {column} IS NOT NULL))[1] AS {column}"
+
+
+BOOK_CATALOGUE_SQL = f"""
+SELECT isbn, {", ".join(map(_newest_sql, ("title", "author", "year", "price", "lent_last_month")))},
+       COUNT(DISTINCT copy_id) AS copies, COUNT(DISTINCT loan_id) AS loans
+FROM (SELECT loan_id, loan_date, c.copy_id, unnest(c.book)
+      FROM (SELECT loan_id, loan_date, "copy" AS c FROM loans) s) f
+WHERE isbn IS NOT NULL GROUP BY isbn
+"""

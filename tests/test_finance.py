@@ -22,6 +22,7 @@ CASES = [
     (plans.june_payroll, plans.PAYROLL_MONTH_SQL),
     (plans.payroll_june_to_december, plans.PAYROLL_YEAR_SQL),
     (plans.department_payroll_summary, plans.DEPARTMENT_PAYROLL_SQL),
+    (plans.yearly_tax_settlement, plans.TAX_SETTLEMENT_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

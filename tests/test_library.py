@@ -29,6 +29,8 @@ CASES = [
     (plans.reader_safe_casts, plans.SAFE_CASTS_SQL),
     (plans.all_name_pairs, plans.ALL_PAIRS_SQL),
     (plans.city_loan_activity, plans.CITY_LOAN_ACTIVITY_SQL),
+    (plans.reader_fines, plans.READER_FINES_SQL),
+    (plans.book_catalogue, plans.BOOK_CATALOGUE_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
