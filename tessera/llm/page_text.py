@@ -290,14 +290,14 @@ def main_blocks(model: TreeModel, pages: list[str]) -> list[list[str]]:
 
 def page_text(model: TreeModel, html: Column) -> Column:
     """The main text of whole pages: character references decoded, white space inside a
-    block as one space, blocks joined by line feeds.  Null, empty and text-free pages give
+    block as one space, an empty line between blocks.  Null, empty and text-free pages give
     an empty text; broken markup is read as far as it goes."""
 
     @F.arrow_udf("string")
     def extract(pages: pa.Array) -> pa.Array:
         found = []
         for start in range(0, len(pages), 200):
-            found += ["\n".join(b) for b in main_blocks(model, [h or "" for h in pages[start : start + 200].to_pylist()])]
+            found += ["\n\n".join(b) for b in main_blocks(model, [h or "" for h in pages[start : start + 200].to_pylist()])]
         return pa.array(found, pa.string())
 
     return extract(html.cast("string"))

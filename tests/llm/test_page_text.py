@@ -2,7 +2,7 @@
 
 import pytest
 
-from tessera.llm.page_text import main_blocks, page_text, train_page_model
+from tessera.llm.page_text import extracted_pages, main_blocks, page_text, train_page_model
 
 
 @pytest.fixture(scope="module")
@@ -32,5 +32,12 @@ def test_odd_rows(spark, model):
     pages = spark.createDataFrame([(*r, "x") for r in rows], "page_id long, html string, text string")
     found = pages.select("page_id", page_text(model, pages.html).alias("t")).collect()
     assert len(found) == len(rows) and all(r.t is not None for r in found)
-    assert {r.page_id: r.t.count("\n") for r in found}[4] == 19_999
+    assert {r.page_id: r.t for r in found}[4] == "\n\n".join([BODY[3:-4]] * 20_000)
     assert pages.limit(0).select(page_text(model, pages.html)).count() == 0
+
+
+def test_an_empty_line_parts_the_blocks_and_counts_as_characters(spark, tmp_path):
+    html = f"<html><body><nav><a href=/>Home</a></nav><article><h1>Boats</h1>{BODY}{BODY}</article></body></html>"
+    spark.createDataFrame([(1, "u", html)], "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    text = f"Boats\n\n{BODY[3:-4]}\n\n{BODY[3:-4]}"
+    assert [tuple(r) for r in extracted_pages(spark, str(tmp_path)).collect()] == [(1, "u", text, len(text))]
