@@ -1,9 +1,11 @@
-"""Link embeddings that point almost the same way, by search in a pruned neighbour graph.
-
-Vectors are dealt to overlapping shards around sampled centres.  Each shard builds a flat
-graph whose edges are pruned so that they lead in different directions; the edges of all
-shards are united.  A greedy search from the shard's medoid then walks to each vector and
-widens until nothing in range is left unexpanded.
+"""Link embeddings that point almost the same way, by search in pruned neighbour graphs.
+
+Each vector is at home in the shard of its nearest centre and also goes to every other shard
+that can hold a vector within the limit.  So a vector's links are all found in its own
+shard.  Large shards are split into blocks, and each block is compared with each other.
+Within a block, a greedy search walks to each vector in a flat graph, whose edges are pruned
+so that they lead in different directions, and widens until nothing in range is left
+unexpanded.
 """
 
 from __future__ import annotations
@@ -18,10 +20,10 @@ from tessera.llm.components import connected_components
 from tessera.session import fresh_dir, read_table
 from tessera.sources.tables import write_table
 
-#: Vectors for each centre, centres at most, and shards that each vector goes to.
+#: Vectors for each sampled centre, centres at most, and about how many vectors of a shard make a block.
 PER_CENTRE = 1000
 MAX_CENTRES = 8192
-SHARDS = 3
+BLOCK = 8192
 _DEGREE = 12
 _BREADTH = 12
 
@@ -56,12 +58,13 @@ def pruned_neighbours(units: np.ndarray, slack: float = 1.2) -> list[np.ndarray]
 
 
 def search_in_range(units: np.ndarray, edges: np.ndarray, queries: np.ndarray, least: float) -> list[np.ndarray]:
-    """For each query, the vectors of cosine ``least`` or more that a greedy walk from the
-    medoid meets.  ``edges`` has a row of neighbours for each vector, padded with -1."""
+    """For each vector of ``queries``, those of ``units`` with a cosine of ``least`` or more
+    that a greedy walk from the medoid meets.  ``edges`` has a row of neighbours for each of
+    ``units``, padded with -1."""
     medoid = int(np.argmax(units @ units.mean(axis=0)))
     found = []
     for start in range(0, len(queries), 256):
-        wanted = units[queries[start : start + 256]]
+        wanted = queries[start : start + 256]
         rows = np.arange(len(wanted))
         seen = np.full((len(wanted), len(units) + 1), -2.0)  # the last column takes the padding
         seen[:, medoid] = wanted @ units[medoid]
@@ -85,29 +88,64 @@ def search_in_range(units: np.ndarray, edges: np.ndarray, queries: np.ndarray, l
     return found
 
 
-def _link_counts(a: np.ndarray, b: np.ndarray, copies: np.ndarray, homes: np.ndarray, shard: int) -> np.ndarray:
-    """How many rows one shard adds to each vector's links, when its own vectors ``a`` were
-    found to be linked with ``b``.  Each vector counts in its own shard, the first of its
-    ``homes``; a shard counts for another one's vector only those links that it cannot see."""
-    local = homes[b, 0] == shard
-    low, high = np.divmod(np.unique(np.minimum(a, b)[local] * len(copies) + np.maximum(a, b)[local]), len(copies))
-    a, b = a[~local], b[~local]
-    unseen = np.ones(len(a), bool)
-    for home in homes.T:
-        unseen &= home[a] != homes[b, 0]
-    sides = [(low, high), (high, low), (a, b), (b[unseen], a[unseen])]
-    return sum(np.bincount(x, copies[y], len(copies)) for x, y in sides).astype(np.int64)
+def links_in_block(units: np.ndarray, queries: np.ndarray, least: float) -> list[np.ndarray]:
+    """For each vector of ``queries``, those of ``units`` with a cosine of ``least`` or more.
+
+    One query in 16 is compared with all.  If these have many links, or if the walks miss
+    more than one of their links in 100, all queries are: a walk visits every link, so in a
+    dense group it costs more than the comparison that it saves.
+    """
 
+    def compared(wanted: np.ndarray) -> list[np.ndarray]:
+        return [np.flatnonzero(row >= least) for i in range(0, len(wanted), 256) for row in wanted[i : i + 256] @ units.T]
 
-def _joining_links(queries: np.ndarray, found: list[np.ndarray], size: int) -> Iterator[tuple[int, int]]:
-    """Of all links of a shard, just enough to connect what they connect."""
+    audited = compared(queries[::16])
+    true = sum(map(len, audited))
+    if true * 64 <= len(audited) * len(units):
+        near = pruned_neighbours(units)
+        edges = np.full((len(units), max(1, *map(len, near))), -1)
+        for i, own in enumerate(near):
+            edges[i, : len(own)] = own
+        found = search_in_range(units, edges, queries, least)
+        if sum(map(len, found[::16])) >= 0.99 * true:
+            return found
+    return compared(queries)
+
+
+def _joining_links(found: list[np.ndarray], size: int) -> Iterator[tuple[int, int]]:
+    """Of all links between queries and the ``size`` vectors of a block, just enough to
+    connect what they connect, as positions in the two."""
     group = np.arange(size)
-    for query, own in zip(queries.tolist(), found, strict=True):
+    for query, own in enumerate(found):
         groups, first = np.unique(group[own], return_index=True)
-        apart = groups != group[query]
-        if apart.any():
-            yield from ((query, other) for other in own[first[apart]].tolist())
-            group[np.isin(group, groups)] = group[query]
+        yield from ((query, other) for other in own[first].tolist())
+        if len(groups) > 1:
+            group[np.isin(group, groups)] = groups[0]
+
+
+def _shards_in_reach(units: np.ndarray, centres: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's nearest centre, and which centres can be nearest to a vector linked
+    with it.
+
+    A linked vector is at most ``reach`` away.  If it is nearer to another centre, it lies
+    beyond the plane halfway between the two centres, so that plane is within reach too.
+    """
+    near = units @ centres.T
+    home = near.argmax(axis=1)
+    reach = np.sqrt(max(0.0, 2 - 2 * least))
+    apart = np.sqrt(np.maximum(0, 2 - 2 * (centres[home] @ centres.T)))
+    return home, near[np.arange(len(near)), home][:, None] - near <= reach * apart + 1e-6
+
+
+def _spread(centres: np.ndarray, least: float) -> np.ndarray:
+    """The centres without those linked to an earlier one, so that a group of near copies
+    has one centre, not one for each thousand copies."""
+    open_, kept = np.ones(len(centres), bool), []
+    while open_.any():
+        kept.append(int(open_.argmax()))
+        open_ &= centres @ centres[kept[-1]] < least
+        open_[kept[-1]] = False
+    return centres[kept]
 
 
 def similar_vectors(vectors: DataFrame, least: float = 0.98, id: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
@@ -117,11 +155,11 @@ def similar_vectors(vectors: DataFrame, least: float = 0.98, id: str = "vec_id",
     ``component_id`` (the smallest id that links reach from it) and ``kept``, whether that
     is its own.  Rows with a null id or label, and vectors that are null, empty or zero or
     hold null or non-finite components, are linked with nothing.  Equal vectors count as
-    one until the end, so large groups of copies cost one row.  Shards return counts and
+    one until the end, so large groups of copies cost one row.  Blocks return counts and
     the links that join groups, never all pairs of a group of near copies.
 
-    Each shard audits its walks against all pairs for one query in 16; if it missed more
-    than one link in 100, it compares all its pairs instead.
+    No link is lost by the dealing to shards; see :func:`links_in_block` for the walks.  The
+    fewer groups the vectors form, the more shards each one has to visit.
     """
     spark = vectors.sparkSession
 
@@ -139,48 +177,50 @@ def similar_vectors(vectors: DataFrame, least: float = 0.98, id: str = "vec_id",
     centres: dict[tuple, list] = {}
     for row in sample.select("label", "v").collect():  # at most MAX_CENTRES rows
         centres.setdefault((row["label"], len(row["v"])), []).append(row["v"])
-    centres = {k: _unit(pd.Series(v)) for k, v in centres.items()}
+    centres = {k: _spread(_unit(pd.Series(v)), least) for k, v in centres.items()}
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch["dims"] = batch["v"].map(len)
             for key, part in batch.groupby(["label", "dims"]):
                 own = centres.get(key)
-                near = np.zeros((len(part), 1), int) if own is None else np.argsort(-(_unit(part["v"]) @ own.T), axis=1)[:, :SHARDS]
-                for rank in range(near.shape[1]):
-                    yield part.assign(shard=near[:, rank], homes=list(near))
+                if own is None:
+                    yield part.assign(shard=0, home=True)
+                    continue
+                for start in range(0, len(part), 1024):
+                    some = part.iloc[start : start + 1024]
+                    home, visits = _shards_in_reach(_unit(some["v"]), own, least)
+                    row, shard = np.nonzero(visits)
+                    for i in range(0, len(row), 10_000):
+                        at, to = row[i : i + 10_000], shard[i : i + 10_000]
+                        yield some.iloc[at].assign(shard=to, home=home[at] == to)
 
     kind = distinct.schema["label"].dataType.simpleString()
-    columns = f"label {kind}, node long, v array<double>, copies long, dims int, shard int, homes array<int>"
+    columns = f"label {kind}, node long, v array<double>, copies long, dims int, shard int, home boolean"
     shards = stored(distinct.select("label", "node", "v", "copies").mapInPandas(deal, columns))
 
-    def build(part: pd.DataFrame) -> pd.DataFrame:
-        nodes = part["node"].to_numpy()
-        return pd.DataFrame({"node": nodes, "near": [nodes[x] for x in pruned_neighbours(_unit(part["v"]))]})
-
-    graph = shards.groupBy("label", "dims", "shard").applyInPandas(build, "node long, near array<long>")
-    graph = graph.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
+    # A task compares one block of a shard's own vectors with one block of all that it holds.
+    key = ["label", "dims", "shard"]
+    sizes = shards.groupBy(key).agg(F.ceil(F.count_if("home") / BLOCK).alias("askers"), F.ceil(F.count("*") / BLOCK).alias("holders"))
+    placed = shards.join(stored(sizes.where("askers > 0")), key)
+    placed = placed.withColumns({"asks": F.expr("if(home, pmod(xxhash64(node, 1), askers), -1)"), "held": F.expr("pmod(xxhash64(node, 2), holders)")})
+    tasks = F.expr("""array_union(
+        transform(sequence(0, askers - 1), i -> struct(i as asker, held as holder)),
+        if(home, transform(sequence(0, holders - 1), j -> struct(asks as asker, j as holder)), array()))""")
+    placed = placed.select(*key, "node", "v", "copies", "asks", "held", F.inline(tasks))
 
     def link(part: pd.DataFrame) -> pd.DataFrame:
-        nodes, units = part["node"].to_numpy(), _unit(part["v"])
-        place = {n: i for i, n in enumerate(nodes.tolist())}
-        near = [[place[n] for n in own.tolist() if n in place] for own in part["near"]]
-        edges = np.full((len(nodes), max(1, *map(len, near))), -1)
-        for i, own in enumerate(near):
-            edges[i, : len(own)] = own
-        homes, shard = np.stack(part["homes"]), int(part["shard"].iloc[0])
-        queries = np.flatnonzero(homes[:, 0] == shard)
-        found = search_in_range(units, edges, queries, least)
-        audited = range(0, len(queries), 16)
-        true = sum(int((units @ units[queries[i]] >= least).sum()) for i in audited)
-        if sum(len(found[i]) for i in audited) < 0.99 * true:
-            found = [np.flatnonzero(units @ units[q] >= least) for q in queries]
-        a, b = np.repeat(queries, [len(x) for x in found]), np.concatenate([np.zeros(0, int), *found])
-        counts = _link_counts(a[a != b], b[a != b], part["copies"].to_numpy(), homes, shard)
-        seen, joins = np.flatnonzero(counts), np.array([*_joining_links(queries, found, len(nodes))], int).reshape(-1, 2)
-        return pd.DataFrame({"a": nodes[np.append(seen, joins[:, 0])], "b": nodes[np.append(seen, joins[:, 1])], "n": np.append(counts[seen], 0 * joins[:, 0])})
-
-    links = stored(shards.join(graph, "node").groupBy("label", "dims", "shard").applyInPandas(link, "a long, b long, n long"))
+        asks, held = (np.flatnonzero(part[x] == part[y]) for x, y in (("asks", "asker"), ("held", "holder")))
+        if not len(asks) or not len(held):
+            return pd.DataFrame({"a": [], "b": [], "n": []})
+        nodes, copies, units = part["node"].to_numpy(), part["copies"].to_numpy(), _unit(part["v"])
+        found = links_in_block(units[held], units[asks], least)
+        others = [int(copies[held[own]][nodes[held[own]] != node].sum()) for node, own in zip(nodes[asks], found, strict=True)]
+        joins = np.array([*_joining_links(found, len(held))], int).reshape(-1, 2)
+        a, b = nodes[asks[joins[:, 0]]], nodes[held[joins[:, 1]]]
+        return pd.DataFrame({"a": np.append(nodes[asks], a), "b": np.append(nodes[asks], b), "n": np.append(others, 0 * a)})
+
+    links = stored(placed.groupBy(*key, "asker", "holder").applyInPandas(link, "a long, b long, n long"))
     reached = links.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("others"))
     joins = links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     named = distinct.join(reached, "node", "left").join(connected_components(joins), "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -49,3 +49,17 @@ def test_near_copies_in_many_shards_return_few_rows(spark, monkeypatch):
     found = module.similar_vectors(frame).collect()
     assert {r.component_id for r in found} == {0}
     assert min(r.n_links for r in found) >= 0.99 * 599 and joins[0] < 4 * 600
+
+
+def test_no_link_is_lost_between_shards_or_blocks(spark, monkeypatch):
+    monkeypatch.setattr(module, "PER_CENTRE", 20)
+    monkeypatch.setattr(module, "BLOCK", 150, raising=False)
+    rng = np.random.default_rng(4)
+    tight, wide = (rng.normal(size=64) + rng.normal(size=(600, 64)) * noise for noise in (0.1, 0.15))
+    units = np.concatenate([tight, wide])
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(units)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in module.similar_vectors(frame).collect()}
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    true = (units @ units.T >= 0.98).sum(axis=1) - 1
+    assert true[:600].min() > 500 and 10 < np.median(true[600:]) < 550
+    assert sum(found.values()) >= 0.995 * true.sum() and max(found[i] - n for i, n in enumerate(true.tolist())) <= 0
