@@ -4,69 +4,58 @@ Each source is cut into blocks of equal length.  A source with the weight ``w``
 emitted its block ``i`` between the slots ``i / w`` and ``(i + 1) / w``: these are the
 block's release time and deadline.  Taking, slot by slot, the released block with the
 earliest deadline meets all of them, so no source is ever a whole block ahead or behind.
+The weights are used as they are, never rounded, so this holds however long the output is.
 """
 
 from __future__ import annotations
 
+from heapq import heapify, heappop, heappush
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tessera.session import fresh_dir, read_table
 from tessera.sources.tables import write_table
 
-#: Slots after which the schedule repeats; weights are rounded to shares of it.
-CYCLE = 1024
-#: Sources that get a weight of their own; the rest form one stream.
-MAX_STREAMS = 128
 #: Characters that one task puts in order.
 _CHUNK = 4_000_000
 
 
 def flattened_weights(docs: DataFrame, source: str = "source", text: str = "text", exponent: float = 0.5) -> DataFrame:
     """``(source, weight)``: each source's length in characters to the power ``exponent``,
-    which lifts small sources, for the ``MAX_STREAMS - 1`` longest sources; those beyond
-    share one weight under the source null."""
+    which lifts small sources.  Documents without a source count as one, named null."""
     sizes = docs.groupBy(F.col(source).alias("source")).agg(F.sum(F.coalesce(F.length(text), F.lit(0)) + 1).alias("size"))
-    longest = sizes.where("source is not null").orderBy(F.desc("size"), "source").limit(MAX_STREAMS - 1)
-    rest = sizes.join(longest.select("source"), "source", "left_anti").agg(F.sum("size").alias("size")).where("size > 0")
-    both = longest.unionByName(rest.select(F.lit(None).cast("string").alias("source"), "size"))
-    return both.select("source", F.pow("size", F.lit(exponent)).alias("weight"))
+    return sizes.select("source", F.pow("size", F.lit(exponent)).alias("weight"))
 
 
-def slot_pattern(weights: DataFrame) -> DataFrame:
-    """``(source, share, turn, slot)``: the slots of one cycle, for every stream.
+def block_slots(weights: list[float], blocks: list[int]) -> list[list[int]]:
+    """The slot of every block of each stream, given its positive weight and its number of blocks.
 
-    ``weights(source, weight)`` must have at most ``CYCLE`` rows with positive weights.
-    Every stream gets one slot at least, and the shares add up to ``CYCLE`` exactly.
+    Time runs so that a stream of weight ``w`` is due ``w`` blocks in each unit.  When a
+    stream has run out, time runs faster for the others, which stay in proportion.
     """
-    everything = Window.partitionBy()
-    total, streams = F.sum("weight").over(everything), F.count("*").over(everything)
-    exact = F.col("weight") / total * (F.lit(CYCLE) - streams)
-    order = Window.orderBy(F.desc(exact - F.floor(exact)), "source")
-    shares = weights.withColumns({"base": F.floor(exact), "place": F.row_number().over(order), "streams": streams})
-    spare = F.lit(CYCLE) - F.col("streams") - F.sum("base").over(everything)
-    shares = shares.select("source", (F.col("base") + 1 + F.when(F.col("place") <= spare, 1).otherwise(0)).cast("int").alias("share"))
-    streams = shares.agg(F.array_sort(F.collect_list(F.struct("share", "source"))).alias("streams"))
-    # For each slot, the released block with the earliest deadline; "done" counts the blocks so far.
-    pattern = F.expr(f"""
-        aggregate(
-          sequence(0, {CYCLE - 1}),
-          named_struct('done', transform(streams, s -> 0), 'picked', cast(array() as array<int>)),
-          (state, slot) -> aggregate(
-            array(array_min(filter(
-              transform(streams, (s, i) -> named_struct(
-                'deadline', ((state.done[i] + 1) * {CYCLE} + s.share - 1) div s.share,
-                'stream', i,
-                'released', state.done[i] * {CYCLE} div s.share <= slot and state.done[i] < s.share)),
-              s -> s.released))),
-            state,
-            (old, best) -> named_struct(
-              'done', transform(old.done, (n, i) -> if(i = best.stream, n + 1, n)),
-              'picked', old.picked || array(best.stream))),
-          state -> state.picked)""")
-    picked = streams.where(F.size("streams") > 0).select("streams", F.posexplode(pattern).alias("slot", "stream"))
-    chosen = F.col("streams")[F.col("stream")]
-    turn = F.row_number().over(Window.partitionBy("stream").orderBy("slot")) - 1
-    return picked.select(chosen["source"].alias("source"), chosen["share"].alias("share"), turn.alias("turn"), "slot")
+    slots: list[list[int]] = [[] for _ in weights]
+    ends = sorted((n / w, w) for w, n in zip(weights, blocks, strict=True) if n)[::-1]
+    rates = [0.0]  # the summed weight of the streams that end last, by how many they are
+    for _, weight in ends:
+        rates.append(rates[-1] + weight)
+    waiting = [(0.0, i) for i, n in enumerate(blocks) if n]  # by release time
+    heapify(waiting)
+    released: list[tuple[float, int]] = []  # by deadline
+    now = 0.0
+    for slot in range(sum(blocks)):
+        left = 1.0
+        while len(ends) > 1 and (ends[-1][0] - now) * rates[len(ends)] <= left:
+            left -= (ends[-1][0] - now) * rates[len(ends)]
+            now = ends.pop()[0]
+        now += left / rates[len(ends)]
+        while waiting and (not released or waiting[0][0] < now * (1 - 1e-12)):
+            _, i = heappop(waiting)
+            heappush(released, ((len(slots[i]) + 1) / weights[i], i))
+        deadline, i = heappop(released)
+        slots[i].append(slot)
+        if len(slots[i]) < blocks[i]:
+            heappush(waiting, (deadline, i))
+    return slots
 
 
 def mix_sources(
@@ -79,27 +68,28 @@ def mix_sources(
     A block is ``block`` characters; a document belongs to the block in which it starts.
     Sources without a weight, and documents without a source, form the stream whose
     weight has the source null, or, if there is none, come last (their slot is null).  No
-    document is dropped: when a source has run out, the others keep their slots, so they
-    stay in proportion to each other.  Documents are shuffled within their source by a
+    document is dropped: when a source has run out, the others stay in proportion to each
+    other.  Documents are shuffled within their source by a
     hash of the id and the text, which also orders repeated ids; exact copies of a row
     share a place's neighbourhood.  A null text has no length.  An empty table or empty
     ``weights`` are fine.
 
     Lengths are summed within chunks of a source, then over chunks, so even a source with
-    a third of all documents is spread over many tasks.
+    a third of all documents is spread over many tasks.  The driver orders the blocks; it
+    holds a number for each block and a row for each source.
     """
     spark = docs.sparkSession
-    pattern = write_table(slot_pattern(weights), fresh_dir(spark, "slots"))  # CYCLE rows
-    streams = pattern.select(F.col("source").alias("stream"), F.lit(True).alias("own")).where("stream is not null").distinct()
+    streams = write_table(weights.where("weight > 0").select(F.col("source").alias("stream"), "weight"), fresh_dir(spark, "weights"))
     rows = docs.select(
         F.col(id).alias("doc"),
         F.col(source).alias("source"),
         (F.coalesce(F.length(text), F.lit(0)) + 1).cast("long").alias("size"),
         F.xxhash64(id, text).alias("shuffled"),
     )
-    rows = rows.join(F.broadcast(streams), F.col("source") == F.col("stream"), "left").drop("own")
-    sizes = rows.groupBy("stream").agg(F.ceil(F.sum("size") / _CHUNK).alias("chunks"))  # a row for each stream
-    rows = rows.join(F.broadcast(sizes.withColumnRenamed("stream", "of")), F.expr("stream <=> of")).drop("of")
+    rows = rows.join(streams.select("stream"), F.col("source") == F.col("stream"), "left")
+    sizes = rows.groupBy(F.col("stream").alias("of")).agg(F.sum("size").alias("total"))  # a row for each stream
+    sizes = write_table(sizes.withColumn("chunks", F.ceil(F.col("total") / _CHUNK)), fresh_dir(spark, "sizes"))
+    rows = rows.join(sizes, F.expr("stream <=> of")).drop("of")
     # Chunks take equal ranges of the hash, so their order is the order of the hash.
     chunk = F.floor((F.shiftrightunsigned("shuffled", 32) * F.col("chunks")) / F.lit(float(1 << 32))).alias("chunk")
     rows = rows.select("doc", "source", "stream", "size", F.shiftrightunsigned("shuffled", 32).alias("high"), "shuffled", chunk)
@@ -110,12 +100,13 @@ def mix_sources(
     totals = totals.select(F.col("stream").alias("of"), F.col("chunk").alias("at"), F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
     rows = rows.join(totals, F.expr("stream <=> of and chunk = at")).withColumn("place", F.col("before") + F.col("within"))
     rows = rows.withColumn("block", F.expr(f"place div {block}"))
-    shares = pattern.select(F.col("source").alias("of"), "share").distinct()
-    rows = rows.drop("of", "at").join(F.broadcast(shares), F.expr("stream <=> of"), "left").drop("of")
-    turns = pattern.select(F.col("source").alias("of"), "turn", F.col("slot").alias("first"))
-    rows = rows.join(F.broadcast(turns), F.expr("stream <=> of and block % share = turn"), "left")
-    slot = F.expr(f"block div share * {CYCLE} + first")
-    return rows.select(F.col("doc").alias(id), F.col("source").alias(source), "block", slot.alias("slot"), "place")
+    lengths = sizes.join(streams, F.expr("of <=> stream")).select("of", "weight", F.expr(f"(total - 1) div {block} + 1 as blocks"))
+    lengths = lengths.orderBy("of").collect()
+    slots = block_slots([r["weight"] for r in lengths], [r["blocks"] for r in lengths])
+    slots = spark.createDataFrame([(r["of"], own) for r, own in zip(lengths, slots, strict=True)], "of string, slots array<long>")
+    slots = write_table(slots.select("of", F.posexplode("slots").alias("turn", "slot")), fresh_dir(spark, "slots"))
+    rows = rows.drop("of", "at").join(slots, F.expr("stream <=> of and block = turn"), "left")
+    return rows.select(F.col("doc").alias(id), F.col("source").alias(source), "block", "slot", "place")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
