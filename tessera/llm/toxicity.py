@@ -20,6 +20,9 @@ BUCKETS = 1 << 16
 _WIDTHS = (1, 2, 3)
 _FILTERS = 4
 _DIMS = 6
+#: Toxic documents from which a language's own threshold counts, and at which it counts half.
+_FEW = 10
+_HALF = 30
 
 
 def _padded(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -32,12 +35,14 @@ def _padded(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 @dataclass
 class ToxicityModel:
-    """Weights, and for each language the score from which a document is rejected."""
+    """Weights, and the score from which a document is rejected: for each language known
+    well enough, and for all others."""
 
     tables: list[np.ndarray]  # for each width, what a word adds to each filter at each place
     weights: np.ndarray
     bias: float
     thresholds: dict[str, float] = field(default_factory=dict)
+    common: float = 0.5
 
     def scores(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         padded, starts = _padded(words, bounds)
@@ -62,13 +67,34 @@ def _first_guess(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     return (bad - toxic.mean() * seen) / (seen + 10)
 
 
+def _threshold(scores: np.ndarray, toxic: np.ndarray) -> float | None:
+    """The lowest score of 0.5 or more from which at least four in five documents are toxic."""
+    top = np.flatnonzero(scores >= 0.5)
+    top = top[np.argsort(-scores[top])]
+    good = np.flatnonzero(np.cumsum(toxic[top]) >= 0.8 * np.arange(1, len(top) + 1))
+    if len(good) == len(top):
+        return 0.5
+    return float(scores[top][good[-1]]) if len(good) >= _FEW else None
+
+
+def set_thresholds(model: ToxicityModel, scores: np.ndarray, toxic: np.ndarray, languages: np.ndarray) -> None:
+    """Fit a threshold on all languages, and one for each language with enough toxic
+    documents, drawn towards the common one the fewer it has.  Where no score is precise
+    enough, the common threshold holds, or 0.5 if there is none, so that some documents can
+    always be rejected."""
+    model.common = _threshold(scores, toxic) or 0.5
+    for language in set(languages.tolist()):
+        own = languages == language
+        count, limit = toxic[own].sum(), _threshold(scores[own], toxic[own])
+        if count >= _FEW and limit is not None:
+            model.thresholds[language] = float((count * limit + _HALF * model.common) / (count + _HALF))
+
+
 def train(texts: list[np.ndarray], toxic: np.ndarray, languages: list[str | None], epochs: int = 6, seed: int = 0) -> ToxicityModel:
     """Fit the classifier.
 
     A first part of the documents gives the embeddings' starting values, a second part
-    trains all weights, and a third sets the thresholds: for each language the lowest score
-    of 0.5 or more from which at least four in five documents are labelled toxic.  Without
-    documents of both classes every score is the share of toxic ones.
+    trains all weights, and a third sets the thresholds.  Without documents of both classes every score is the share of toxic ones.
     """
     rng = np.random.default_rng(seed)
     share = float(toxic.mean()) if len(toxic) else 0.0
@@ -120,12 +146,7 @@ def train(texts: list[np.ndarray], toxic: np.ndarray, languages: list[str | None
     model = ToxicityModel(tables, weights, float(bias[0]))
     if len(third):
         scores = np.concatenate([model.scores(texts[i], np.array([0, len(texts[i])])) for i in third])
-        spoken = np.array([str(languages[i]) for i in third])
-        for language in set(spoken.tolist()):
-            own = np.flatnonzero((spoken == language) & (scores >= 0.5))
-            own = own[np.argsort(-scores[own])]
-            good = np.flatnonzero(np.cumsum(toxic[third][own]) >= 0.8 * np.arange(1, len(own) + 1))
-            model.thresholds[language] = 0.5 if len(good) == len(own) else float(scores[own][good[-1]]) if len(good) else 1.01
+        set_thresholds(model, scores, toxic[third], np.array([str(languages[i]) for i in third]))
     return model
 
 
@@ -150,9 +171,9 @@ def toxicity_score(model: ToxicityModel, text: Column) -> Column:
 
 def is_toxic(model: ToxicityModel, text: Column, language: Column) -> Column:
     """Whether the score reaches the language's threshold; a language without one, null
-    included, has 0.5."""
-    limits = F.create_map(*[F.lit(x) for pair in [("", 0.5), *model.thresholds.items()] for x in pair])
-    limit = F.coalesce(F.try_element_at(limits, F.coalesce(language.cast("string"), F.lit("None"))), F.lit(0.5))
+    included, has the common one."""
+    limits = F.create_map(*[F.lit(x) for pair in [("", model.common), *model.thresholds.items()] for x in pair])
+    limit = F.coalesce(F.try_element_at(limits, F.coalesce(language.cast("string"), F.lit("None"))), F.lit(model.common))
     return toxicity_score(model, text) >= limit
 
 

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tessera.llm.toxicity import is_toxic, toxicity_score, train_toxicity
+from tessera.llm.toxicity import ToxicityModel, is_toxic, set_thresholds, toxicity_score, train_toxicity
 
 
 def test_it_learns_insults_and_scores_odd_rows(spark):
@@ -32,3 +32,13 @@ def test_without_labels_nothing_is_toxic(spark):
     model = train_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert [r.t for r in docs.select(is_toxic(model, docs.text, docs.lang).alias("t")).collect()] == [False]
     assert docs.limit(0).select(toxicity_score(model, docs.text)).count() == 0
+
+
+def test_a_language_with_few_toxic_documents_can_still_be_rejected():
+    scores = np.concatenate([np.linspace(0.6, 0.99, 200), np.linspace(0, 0.4, 200), [0.95, 0.9, 0.8, 0.1], np.linspace(0.5, 0.9, 100)])
+    toxic = np.concatenate([np.ones(200), np.zeros(200), [0, 1, 1, 0], np.tile([1, 0], 50)])
+    languages = np.array(["en"] * 400 + ["es"] * 4 + ["fr"] * 100)
+    model = ToxicityModel([], np.zeros(0), 0.0)
+    set_thresholds(model, scores, toxic, languages)
+    limits = [model.thresholds.get(x, model.common) for x in ("en", "es", "fr", "new")]
+    assert max(limits) < 0.9 and limits[1] == limits[3] == model.common
