@@ -1,9 +1,9 @@
 """Find documents that contain benchmark items, also with other numbers, names or units.
 
 Texts become templates in which numbers, names and units are placeholders.  Windows of a
-document's template are looked up among those of the items, and the values that stand in
-the placeholders must map one to one between item and document.  Everything is DataFrame
-functions.
+document's template are looked up among those of the items.  In some occurrence of the item,
+each value in its placeholders must stand for one value of the document.  Everything is
+DataFrame functions.
 """
 
 from __future__ import annotations
@@ -51,6 +51,16 @@ def _windows(template: Column) -> Column:
     return F.transform(F.array(template), hashes)[0]
 
 
+def _words_covered(starts: Column) -> Column:
+    """How many words the windows at these places hold; overlaps count once."""
+    return F.aggregate(
+        F.array_sort(starts),
+        F.struct(F.lit(0).alias("words"), F.lit(0).alias("end")),
+        lambda s, at: F.struct((s["words"] + at + WINDOW - F.greatest(s["end"], at)).alias("words"), (at + WINDOW).alias("end")),
+        lambda s: s["words"],
+    )
+
+
 def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, min_covered: float = 0.5, id: str = "doc_id", text: str = "text", item: str = "item_id"
 ) -> DataFrame:
@@ -58,8 +68,9 @@ def benchmark_matches(
     words inside matched windows), ``n_slots`` (distinct values in its matched
     placeholders) and ``reworded`` (whether some value differs).
 
-    An item counts from ``min_covered`` on, and only if its placeholders' values map one to
-    one to the document's.  Items of fewer than 8 words are never matched, nor are windows
+    An item counts from ``min_covered`` on, and only if one occurrence that covers as much
+    gives each of its values a single value in the document.  What else the document holds,
+    such as the item again with other numbers, does not matter.  Items of fewer than 8 words are never matched, nor are windows
     with fewer than 4 words between placeholders.  Null texts count as empty.  Rows with a
     null id are not matched; rows that repeat an id count as one document, and so do items.
     Either table may be empty.
@@ -82,30 +93,45 @@ def benchmark_matches(
     found = stored(found.join(F.broadcast(keys) if small else keys, "window").distinct(), "matches")
 
     # Items of which a document holds enough; overlapping windows count each word once.
-    spans = found.join(known, "window").groupBy("doc", "item", "length").agg(F.array_sort(F.collect_set("at")).alias("starts"))
-    covered = F.aggregate(
-        "starts",
-        F.struct(F.lit(0).alias("words"), F.lit(0).alias("end")),
-        lambda s, at: F.struct((s["words"] + at + WINDOW - F.greatest(s["end"], at)).alias("words"), (at + WINDOW).alias("end")),
-        lambda s: s["words"],
-    )
-    spans = stored(spans.select("doc", "item", (covered / F.col("length")).alias("covered")).where(F.col("covered") >= min_covered), "covered")
+    spans = found.join(known, "window").groupBy("doc", "item", "length").agg(F.collect_set("at").alias("starts"))
+    spans = spans.select("doc", "item", (_words_covered(F.col("starts")) / F.col("length")).alias("covered"))
+    spans = stored(spans.where(F.col("covered") >= min_covered), "covered")
 
     # The values in the placeholders, for documents whose item has any.
     slotted = known.where(F.exists("values", lambda w: w < "\x04"))
     suspects = stored(spans.join(slotted.select("item").distinct(), "item").select("doc").distinct(), "suspects")
     again = rows.join(suspects, "doc").select("doc", _marked(F.col("body")).alias("words"))
     again = again.select("doc", "words", F.posexplode(_windows(_template(F.col("words")))).alias("place", "window"))
-    pairs = again.join(F.broadcast(slotted) if small else slotted, "window").join(spans.select("doc", "item"), ["doc", "item"])
-    pairs = pairs.select("doc", "item", F.explode(F.arrays_zip("values", F.slice("words", F.col("place") + 1, WINDOW).alias("here"))).alias("pair"))
-    pairs = pairs.select("doc", "item", F.col("pair.values").alias("value"), F.col("pair.here").alias("here")).where("value < '\\u0004'").distinct()
-    slots = pairs.groupBy("doc", "item").agg(
-        F.count_distinct("value").alias("n_slots"),
-        F.count_distinct("here").alias("n_here"),
-        F.count("*").alias("n_pairs"),
-        F.bool_or(F.col("value") != F.col("here")).alias("reworded"),
+    pairs = again.join(F.broadcast(known) if small else known, "window").join(spans.select("doc", "item"), ["doc", "item"])
+    pairs = pairs.withColumns({"here": F.slice("words", F.col("place") + 1, WINDOW), "shift": F.col("place") - F.col("at")})
+    # An occurrence is what lies at one distance from the item's own places.  Added or missing
+    # words change the distance a little, so stretches of an item's length count too, and so
+    # do all windows together and all that hold the item's own values.
+    occurrences = F.expr("""filter(array(
+        struct('place' as kind, shift as number),
+        struct('stretch' as kind, cast(floor(shift / length) as int) as number),
+        struct('half' as kind, cast(floor(shift / length + 0.5) as int) as number),
+        struct('all' as kind, 0 as number),
+        if(values = here, struct('exact' as kind, 0 as number), null)), o -> o is not null)""")
+    slots = F.expr("""array_append(
+        filter(arrays_zip(values, here), p -> p.values < '\\u0004'),
+        named_struct('values', cast(null as string), 'here', cast(null as string)))""")
+    pairs = pairs.select("doc", "item", "length", "at", slots.alias("slots"), F.explode(occurrences).alias("occurrence"))
+    pairs = pairs.select("doc", "item", "length", "at", "occurrence", F.inline("slots").alias("value", "here"))
+    pairs = pairs.groupBy("doc", "item", "length", "occurrence", "value").agg(F.min("here").alias("here"), F.max("here").alias("last"), F.collect_set("at").alias("starts"))
+    seen = pairs.groupBy("doc", "item", "length", "occurrence").agg(
+        F.count("value").alias("n_slots"),
+        F.coalesce(F.bool_and(F.col("here") == F.col("last")), F.lit(True)).alias("clear"),
+        F.coalesce(F.bool_or(F.col("value") != F.col("here")), F.lit(False)).alias("reworded"),
+        F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts"),
+    )
+    whole = F.col("clear") & (_words_covered(F.col("starts")) / F.col("length") >= min_covered)
+    seen = seen.groupBy("doc", "item").agg(
+        F.bool_or(whole).alias("whole"),
+        F.max(F.when(whole, F.col("n_slots"))).alias("n_slots"),
+        F.bool_and(F.when(whole, F.col("reworded"))).alias("reworded"),
     )
-    result = spans.join(slots, ["doc", "item"], "left").where("n_pairs is null or (n_pairs = n_slots and n_pairs = n_here)")
+    result = spans.join(seen, ["doc", "item"], "left").where("whole is null or whole")
     return result.select(
         F.col("doc").alias(id),
         F.col("item").alias(item),

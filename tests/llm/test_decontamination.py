@@ -41,6 +41,25 @@ def test_exact_and_reworded_items_are_found_and_others_left_alone(spark):
     assert rows[1, 1].n_slots == rows[2, 1].n_slots == 5  # Monday, Tom, 12, 3 and euros
 
 
+def test_one_clear_occurrence_is_enough(spark):
+    item = ITEMS[0][1]
+    other = item.replace("12", "7", 1)
+    twice = "the box on the left side holds 3 red balls and the box on the left side holds 5 red balls"
+    texts = [
+        (1, item + " Later we read this. " + other),
+        (2, item + " Nobody knows why the baker Ann sold 40 loaves for 9 euros each and then left."),
+        (3, item.replace("12", "4").replace("3 euros", "4 euros")),
+        (4, "On Monday the baker Ann sold 7 loaves for 2 euros each and then Bob gave 9 loaves away."),
+        (5, twice),
+        (6, twice.replace("3", "4").replace("5", "4")),
+        (7, item.replace("12", "8").replace("each and", "each, as we know, and") + " word" * 50 + " " + item.replace("12", "9")),
+    ]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, twice)], "item_id long, text string")
+    rows = {(r.doc_id, r.item_id): r.reworded for r in benchmark_matches(docs, items).collect()}
+    assert rows == {(1, 1): False, (2, 1): False, (3, 1): True, (5, 2): False, (6, 2): True, (7, 1): True}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
