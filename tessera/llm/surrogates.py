@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -36,6 +37,8 @@ ENTITY = re.compile(
     re.VERBOSE,
 )
 
+_CAPITALISED = re.compile(rf"(?<!\w){_NAME}(?!\w)")
+
 _SYLLABLES = {
     "latin": "ba be bo da de do fa fe ga go ha ho ka ke ko la le lo ma me mo na ne no pa pe ra re ro sa se so ta te to va ve vo".split(),
     "cyrillic": "ба бе бо да де до га го ка ко ла ле ло ма ме мо на не но па пе ра ре ро са се со та те то ва ве во".split(),
@@ -44,17 +47,30 @@ _ENDINGS = {"latin": {"woman": ["lia", "na", "ra"], "man": ["ldo", "n", "rt"], "
 
 
 def find_entities(text: str) -> Iterator[tuple[int, int, str, str]]:
-    """``(start, end, kind, value)`` of each piece of personal data; a name gives its parts."""
+    """``(start, end, kind, value)`` of each piece of personal data; a name gives its parts.
+
+    A name is recognised by a title or a known given name before it.  Its parts then count
+    wherever else they stand in the text, also alone.
+    """
+    found, names = [], {}
     for match in ENTITY.finditer(text):
         kind = match.lastgroup
         if kind not in ("her", "his", "woman", "man"):
-            yield match.start(), match.end(), kind, match[0]
+            found.append((match.start(), match.end(), kind, match[0]))
             continue
         start, *parts = match.start(kind), *match[kind].split(" ")
         for i, part in enumerate(parts):
             given = i < len(parts) - 1
-            yield start, start + len(part), {"her": "woman", "his": "man"}.get(kind, kind) if given else "surname", part
+            found.append((start, start + len(part), {"her": "woman", "his": "man"}.get(kind, kind) if given else "surname", part))
+            names.setdefault(part, found[-1][2])
             start += len(part) + 1
+    if names:
+        starts = [f[0] for f in found]
+        for match in _CAPITALISED.finditer(text):
+            before = bisect_right(starts, match.start()) - 1
+            if match[0] in names and (before < 0 or found[before][1] <= match.start()):
+                found.append((match.start(), match.end(), names[match[0]], match[0]))
+    yield from sorted(found)
 
 
 def _luhn(number: str) -> int:

@@ -32,3 +32,12 @@ def test_surrogates_keep_kind_form_and_identity(spark):
     assert all("Ѐ" <= c <= "ӿ" or c == " " for c in next(r.text for r in found if r.doc_id is None))
     assert len({r.text.split()[2] for r in found if (r.doc_id or 0) >= 100}) == 400
     assert replace_personal_data(docs.limit(0), b"key").count() == 0
+
+
+def test_a_name_is_also_replaced_where_its_parts_stand_alone(spark):
+    text = "Berg was late. Anna Berg called. Berg paid, and Anna left Bergen; write to Berg@mail.example."
+    docs = spark.createDataFrame([(1, text), (2, "Berg means mountain.")], "doc_id long, text string")
+    found = {r.doc_id: r for r in replace_personal_data(docs, b"key").collect()}
+    words = found[1].text.replace(".", "").replace(",", "").split()
+    assert words[0] == words[4] == words[6] != "Berg" and words[3] == words[9] != "Anna"
+    assert "Bergen;" in words and found[1].n_replaced == 6 and found[2].text == "Berg means mountain."
