@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tessera.operators import graph
+from tessera.operators import graph, separation
 from tessera.session import fresh_dir, read_table
 from tessera.sources import tables
 
@@ -225,3 +225,9 @@ FROM {NODES_SQL} m LEFT JOIN p ON p.dst = m.element_id
 WHERE m.label = 'Movie'
 GROUP BY m.element_id, m.title
 """
+
+
+def steps_from_busiest_actor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many shared movies separate every person from the busiest actor."""
+    nodes, rels = _graph(spark, tables_dir)
+    return separation.steps_from_busiest(nodes, rels)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tessera.functions import scalars
 from tessera.functions.json_fields import text_fields_sql
 from tessera.functions.validators import register_validators
-from tessera.operators import library, pairs
+from tessera.operators import library, pairs, reader_merge, timelines
 from tessera.session import fresh_dir, read_table
 from tessera.sources import tables
 
@@ -23,6 +23,9 @@ OVERDUE_AS_OF = dt.date(2025, 1, 1)
 FINE_AS_OF = dt.date(2024, 7, 1)
 DAILY_FINE = decimal.Decimal("0.50")
 
+# Loans count as lent up to this date.
+LENT_UNTIL = dt.date(2025, 1, 1)
+
 # Sample size and seed of the random name pairs.
 PAIR_COUNT = 44
 PAIR_SEED = 42
@@ -391,3 +394,36 @@ FROM (SELECT loan_id, loan_date, c.copy_id, unnest(c.book)
       FROM (SELECT loan_id, loan_date, "copy" AS c FROM loans) s) f
 WHERE isbn IS NOT NULL GROUP BY isbn
 """
+
+
+def merged_readers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record for each person among the reader registrations, with all their loans."""
+    merged, _, _ = reader_merge.merge_readers(_readers(spark, tables_dir), _loans(spark, tables_dir))
+    return merged
+
+
+MERGED_READERS_SQL = f"""
+WITH c AS (SELECT t.*, r.received_at, CASE WHEN pesel_ok THEN pesel ELSE '#' || t.reader_id END AS person
+           FROM {READER_CHECKS_SQL} t JOIN (SELECT reader_id, received_at FROM readers) r USING (reader_id)),
+     l AS (SELECT person, COUNT(DISTINCT loan_id) AS n FROM loans JOIN c USING (reader_id) GROUP BY 1)
+SELECT MIN(reader_id) AS reader_id, MAX(pesel) AS pesel,
+       {", ".join(f"LAST({f} ORDER BY received_at, reader_id) FILTER (WHERE {f} IS NOT NULL) AS {f}" for f in reader_merge.FIELDS)},
+       COUNT(*) AS registrations, COALESCE(MAX(n), 0) AS loan_count
+FROM c LEFT JOIN l USING (person) GROUP BY person
+"""
+
+
+def copies_lent_twice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copies that are recorded as lent out more than once at the same time."""
+    return timelines.double_lendings(_loans(spark, tables_dir), read_table(spark, tables_dir, "loan_returns"), LENT_UNTIL)
+
+
+COPIES_LENT_TWICE_SQL = f"""
+WITH r AS (SELECT loan_id, MIN(returned_on) AS back FROM loan_returns GROUP BY 1),
+     s AS (SELECT l.copy.copy_id AS copy_id, loan_date, LEAST(COALESCE(back, DATE '{LENT_UNTIL}'), DATE '{LENT_UNTIL}') AS back
+           FROM (SELECT DISTINCT ON (loan_id) * FROM loans) l LEFT JOIN r USING (loan_id)),
+     d AS (SELECT copy_id, UNNEST(range(CAST(loan_date AS TIMESTAMP), CAST(back AS TIMESTAMP), INTERVAL 1 DAY)) AS day FROM s WHERE copy_id IS NOT NULL),
+     n AS (SELECT copy_id, day, COUNT(*) AS held FROM d GROUP BY 1, 2)
+SELECT copy_id, CAST(MIN(day) AS DATE) AS first_day, COUNT(*) AS days_double, MAX(held) AS most_loans
+FROM n WHERE held >= 2 GROUP BY 1
+"""

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tessera.operators import reports
+from tessera.operators import baskets, categories, reports, timelines
 from tessera.session import read_table
 
 # As-of time of the order-date arithmetic and the delayed flag.
@@ -290,3 +290,77 @@ SELECT top_category_id, month, revenue,
        ROUND(CAST(revenue AS DOUBLE) / NULLIF(CAST(SUM(revenue) OVER (PARTITION BY top_category_id, year(month)) AS DOUBLE), 0), 6) AS year_share
 FROM m
 """
+
+
+def companion_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each product the five others that most orders hold with it."""
+    return baskets.bought_together(read_table(spark, tables_dir, "order_details"))
+
+
+COMPANION_PRODUCTS_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_details),
+     n AS (SELECT product_id, COUNT(*) AS orders FROM b GROUP BY 1),
+     p AS (SELECT x.product_id, y.product_id AS companion_id, COUNT(*) AS common_orders
+           FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id <> y.product_id GROUP BY 1, 2),
+     r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY common_orders DESC, companion_id) AS rank FROM p)
+SELECT product_id, rank, companion_id, common_orders, common_orders / orders AS share
+FROM r JOIN n USING (product_id) WHERE rank <= 5
+"""
+
+
+def stock_at_order_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order line with its product's committed stock at the moment of the order."""
+    tables = (read_table(spark, tables_dir, name) for name in ("products", "stock_log", "order_headers", "order_details"))
+    return timelines.stock_at_orders(*tables)
+
+
+STOCK_AT_ORDER_SQL = """
+WITH k AS (SELECT txn_id, MIN(logged_at) AS done FROM stock_log WHERE op = 'commit' GROUP BY 1),
+     c AS (SELECT product_id, seq, done, CASE WHEN op <> 'delete' THEN qty END AS qty
+           FROM stock_log JOIN k USING (txn_id) WHERE op IN ('insert', 'update', 'delete')
+           UNION ALL SELECT product_id, -1, TIMESTAMP '0001-01-01', stock_qty FROM products),
+     l AS (SELECT d.detail_id, d.order_id, d.product_id, o.order_date
+           FROM (SELECT DISTINCT ON (detail_id) * FROM order_details) d
+           JOIN (SELECT DISTINCT ON (order_id) * FROM order_headers) o ON o.order_id = d.order_id)
+SELECT detail_id, order_id, l.product_id, order_date, LAST(qty ORDER BY seq) AS stock_qty
+FROM l LEFT JOIN c ON c.product_id = l.product_id AND c.done <= l.order_date
+GROUP BY 1, 2, 3, 4
+"""
+
+
+def category_tree_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue of every category, alone and with all categories below it."""
+    return categories.category_totals(read_table(spark, tables_dir, "products"), read_table(spark, tables_dir, "order_details"))
+
+
+CATEGORY_TOTALS_SQL = """
+WITH RECURSIVE
+  e AS (SELECT DISTINCT parent_category_id AS above, category_id AS below FROM products WHERE parent_category_id IS NOT NULL AND category_id IS NOT NULL),
+  c AS (SELECT category_id FROM products WHERE category_id IS NOT NULL UNION SELECT parent_category_id FROM products WHERE parent_category_id IS NOT NULL),
+  t AS (SELECT category_id AS above, category_id AS below FROM c UNION SELECT t.above, e.below FROM t JOIN e ON e.above = t.below),
+  o AS (SELECT c.category_id, MIN(p.category_name) AS category_name,
+               COALESCE(SUM(d.order_qty * d.unit_price * (1 - d.unit_price_discount)), 0) AS own_revenue
+        FROM c LEFT JOIN products p ON p.category_id = c.category_id
+        LEFT JOIN (SELECT DISTINCT ON (detail_id) * FROM order_details) d ON d.product_id = p.product_id GROUP BY 1)
+SELECT a.category_id, a.category_name, a.own_revenue, SUM(b.own_revenue) AS total_revenue
+FROM o a JOIN t ON t.above = a.category_id JOIN o b ON b.category_id = t.below GROUP BY 1, 2, 3
+"""
+
+
+def revenue_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue by category, shipping city and month, with every subtotal."""
+    tables = (read_table(spark, tables_dir, name) for name in ("order_headers", "order_details", "shoppers", "products"))
+    return categories.sales_cube(*tables)
+
+
+REVENUE_CUBE_SQL = """
+WITH a AS (SELECT u.address_id, MIN(u.city) AS city FROM (SELECT UNNEST(addresses) AS u FROM shoppers) GROUP BY 1),
+     l AS (SELECT p.category_id, a.city, CAST(date_trunc('month', o.order_date) AS DATE) AS month,
+                  d.order_qty * d.unit_price * (1 - d.unit_price_discount) AS revenue
+           FROM (SELECT DISTINCT ON (detail_id) * FROM order_details) d
+           LEFT JOIN (SELECT DISTINCT ON (order_id) * FROM order_headers) o ON o.order_id = d.order_id
+           LEFT JOIN a ON a.address_id = o.ship_to_address_id LEFT JOIN products p ON p.product_id = d.product_id)
+SELECT GROUPING(category_id) = 0 AS by_category, GROUPING(city) = 0 AS by_city, GROUPING(month) = 0 AS by_month,
+       category_id, city, month, COALESCE(SUM(revenue), 0) AS revenue
+FROM l GROUP BY CUBE (category_id, city, month)
+"""
