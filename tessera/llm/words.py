@@ -50,23 +50,36 @@ class _Powers:
                 setattr(cls, name, np.cumprod(factors))
 
 
+def word_spans(gaps: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words begin and end: runs of bytes that are no gaps and lie in one text.
+    Texts start at ``bounds[:-1]``."""
+    inside = np.zeros(len(gaps) + 2, bool)
+    inside[1:-1] = ~gaps
+    cut = np.zeros(len(gaps) + 1, bool)
+    cut[bounds] = True
+    return np.flatnonzero(inside[1:] & (~inside[:-1] | cut)), np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each span; neighbouring spans are worked out together, piece by piece."""
+    hashes, first = np.zeros(len(starts), np.uint64), 0
+    while first < len(starts):
+        last = max(first + 1, int(np.searchsorted(ends, starts[first] + _PIECE, "right")))
+        low, n = starts[first], int(ends[last - 1] - starts[first])
+        _Powers.reach(n + 1)
+        sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(_CODES[data[low : low + n]] * _Powers.up[:n], out=sums[1:])
+        own, end = starts[first:last] - low, ends[first:last] - low
+        hashes[first:last] = mix((sums[end] - sums[own]) * _Powers.down[own])
+        first = last
+    return hashes
+
+
 def _hash_piece(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of ``data``, whose texts start at ``bounds[:-1]``, and for each bound
     the number of words before it."""
-    n = len(data)
-    if not n:
-        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
-    _Powers.reach(n)
-    inside = np.zeros(n + 2, bool)
-    inside[1:-1] = ~separators[data]
-    cut = np.zeros(n + 1, bool)
-    cut[bounds] = True
-    starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
-    ends = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_CODES[data] * _Powers.up[:n], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _Powers.down[starts])
-    return hashes, np.searchsorted(starts, bounds)
+    starts, ends = word_spans(separators[data], bounds)
+    return span_hashes(data, starts, ends), np.searchsorted(starts, bounds)
 
 
 def _long_text(data: np.ndarray, separators: np.ndarray) -> np.ndarray:
