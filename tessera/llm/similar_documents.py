@@ -54,6 +54,13 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
                 yield np.zeros(0, np.uint64)
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what is built for each stays small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def _set_name(shingles: np.ndarray) -> np.int64:
     """One 64-bit name for a whole set."""
     return mix(np.array([mix(shingles ^ np.uint64(len(shingles))).sum(dtype=np.uint64)])).view(np.int64)[0]
@@ -139,7 +146,7 @@ def _profiles(docs: DataFrame, words: int, percent: int, loads: np.ndarray) -> D
     bands = _size_bands(percent)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             rows, wide, meeting, ends = [], [], [], [0]
             for found in shingle_sets(batch.column(1), words):
                 size, load = len(found), loads[_counter(found)]
@@ -189,7 +196,7 @@ def _full_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Rec
     """From ``(set_id, body)`` rows the full sets, without neighbouring repeats and without
     texts that merely share their id with the wanted one."""
     last = None
-    for batch in batches:
+    for batch in _slices(batches):
         rows = []
         for wanted, found in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), words), strict=True):
             if wanted != last and _set_name(found) == wanted:
@@ -212,7 +219,7 @@ def _close_bitmaps(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[
 
 def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """The pairs ``(a, b)`` whose full sets are similar enough."""
-    for batch in batches:
+    for batch in _slices(batches):
         keep = []
         for sets in zip(batch.column(2), batch.column(3), strict=True):
             both = np.sort(np.concatenate([np.frombuffer(s.as_buffer(), np.uint64) for s in sets]))

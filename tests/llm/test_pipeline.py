@@ -26,7 +26,8 @@ def test_stages_keep_the_columns_and_the_mixed_order(spark, sf_small, tmp_path):
 
 def test_stages_take_nulls_repeated_rows_and_clashing_columns(spark, sf_small):
     rows = [(None, None, None, None, None, 1), (1, "a b c", "en", "s", 5, 2), (1, "a b c", "en", "s", 5, 2), (2, "", None, None, 0, 3)]
-    kind = "doc_id long, text string, lang string, source string, n_chars long, slot int"
+    rows = [(*row, "x", 1, None, "y") for row in rows]
+    kind = "doc_id long, text string, lang string, source string, n_chars long, slot int, gone string, of int, at date, row string"
     for name, stage in corpus_pipeline.STAGES:
         for some in (rows, []):
             found = stage(spark, spark.createDataFrame(some, kind), sf_small)
