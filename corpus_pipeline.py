@@ -24,7 +24,8 @@ def _without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
     """The documents whose id is not among ``ids``; a null id never is.  The ids are
     written first, so that Spark knows their size when it chooses how to join."""
     ids = write_table(ids.select(F.col("doc_id").alias("gone")).distinct(), fresh_dir(docs.sparkSession, name))
-    return docs.join(ids, F.expr("doc_id = gone"), "left_anti")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))  # so that no column name can clash
+    return rows.join(ids, F.expr("doc_id = gone"), "left_anti").select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -51,8 +52,9 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     places = mix_sources(docs, flattened_weights(docs)).groupBy(F.col("doc_id").alias("of")).agg(
         F.min(F.struct(F.coalesce("slot", F.lit((1 << 62))).alias("slot"), "place")).alias("at")
     )
-    placed = docs.join(places, F.expr("doc_id = of"), "left").select(F.col("at").alias("_at"), *[docs[c] for c in docs.columns])
-    return placed.repartitionByRange("_at").sortWithinPartitions("_at").select(*docs.columns)
+    rows = docs.select("doc_id", F.struct("*").alias("row"))  # so that no column name can clash
+    placed = rows.join(places, F.expr("doc_id = of"), "left").select("at", "row")
+    return placed.repartitionByRange("at").sortWithinPartitions("at").select("row.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
