@@ -21,7 +21,9 @@ _BLOCKS = frozenset(
     "html body address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form frameset h1 h2 h3 h4 h5 h6"
     " header hr legend li main menu nav ol optgroup option p pre search section summary table caption colgroup tbody td tfoot th thead tr ul".split()
 )
-_UNSEEN = frozenset("head script style noscript template title textarea select button svg math iframe object video audio canvas".split())
+_UNSEEN = frozenset("script style noscript template title textarea select button svg math iframe object video audio canvas".split())
+#: Unseen elements that hold no blocks but these, so that any other block ends them.
+_HOLDS = {"title": set(), "textarea": set(), "button": {"div"}, "select": {"option", "optgroup", "hr", "div"}, "svg": set(), "math": set()}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that a new one of the same kind, or any block in the case of p, closes.
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -44,15 +46,18 @@ class _Page(HTMLParser):
         self.tags, self.parents, self.hints, self.inputs, self.marks = ["html"], [0], [(0, 0)], [0], [None]
         self.texts: list[tuple[int, list[str], int]] = []  # element, pieces, characters in links
         self.open, self.current, self.unseen, self.links = [("html", 0)], None, None, 0
+        self.inside: list[str] = []  # elements open within the unseen one
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.unseen:
-            if tag == "body":
-                self.unseen = None
-            else:
+            ends = tag in _BLOCKS and self.unseen in _HOLDS and tag not in _HOLDS[self.unseen] and "foreignobject" not in self.inside
+            if not ends and tag != "body":
+                if tag not in _VOID:
+                    self.inside.append(tag)
                 return
+            self.unseen = None
         if tag in _UNSEEN:
-            self.unseen = tag
+            self.unseen, self.inside = tag, []
             self.inputs[self.open[-1][1]] += tag in ("textarea", "select", "button")
         elif tag == "br":
             self.handle_data(" ")
@@ -86,9 +91,16 @@ class _Page(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.unseen:
-            if tag == self.unseen:
+            if tag in self.inside:
+                while self.inside.pop() != tag:
+                    pass
+                return
+            around = any(tag == name for name, _ in self.open)
+            if tag == self.unseen or around:
                 self.unseen = None
-        elif tag == "a":
+            if not around:
+                return
+        if tag == "a":
             self.links = 0
         elif tag in _BLOCKS:
             self.current = None
@@ -291,7 +303,9 @@ def main_blocks(model: TreeModel, pages: list[str]) -> list[list[str]]:
 def page_text(model: TreeModel, html: Column) -> Column:
     """The main text of whole pages: character references decoded, white space inside a
     block as one space, an empty line between blocks.  Null, empty and text-free pages give
-    an empty text; broken markup is read as far as it goes."""
+    an empty text.  Tags may be left out: an element that shows no text, such as a menu's
+    button, ends with the element around it at the latest.  Only a script or style without its
+    end tag takes the rest of the page, as it does in a browser."""
 
     @F.arrow_udf("string")
     def extract(pages: pa.Array) -> pa.Array:

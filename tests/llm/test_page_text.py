@@ -1,5 +1,7 @@
 """Main text extraction on invented pages that the model has not seen."""
 
+import re
+
 import pytest
 
 from tessera.llm.page_text import extracted_pages, main_blocks, page_text, train_page_model
@@ -41,3 +43,23 @@ def test_an_empty_line_parts_the_blocks_and_counts_as_characters(spark, tmp_path
     spark.createDataFrame([(1, "u", html)], "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
     text = f"Boats\n\n{BODY[3:-4]}\n\n{BODY[3:-4]}"
     assert [tuple(r) for r in extracted_pages(spark, str(tmp_path)).collect()] == [(1, "u", text, len(text))]
+
+
+PAGE = """<!DOCTYPE html><html><head><title>Site</title><style>p {}</style></head><body>
+<nav class="menu"><ul><li><a href="/a">Home</a></li><li><a href="/b">About us</a></li></ul><button>Open</button></nav>
+<article class="content"><h1>A long day at the harbour</h1><p>FIRST</p><svg><g></g></svg><p>SECOND</p></article>
+<footer class="footer"><select><option>English</option></select><p>Copyright</p></footer></body></html>"""
+PAGE = PAGE.replace("FIRST", "The ships came in late, and nobody had slept. " * 8).replace("SECOND", "In the evening, the wind turned to the north. " * 8)
+TAGS = [m for m in re.finditer(r"</?(?!article|nav|style)[a-z0-9]+[^>]*>", PAGE) if m[0].startswith("</") or m[0] in ("<html>", "<head>", "<body>")]
+
+
+@pytest.mark.parametrize("tag", TAGS, ids=lambda m: f"{m[0]}-{m.start()}")
+def test_article_is_found_without_one_of_the_tags(model, tag):
+    text = " ".join(main_blocks(model, [PAGE[: tag.start()] + PAGE[tag.end() :]])[0])
+    assert text.count("nobody had slept") == text.count("wind turned") == 8
+    assert "Home" not in text and "Copyright" not in text
+
+
+def test_article_is_found_without_any_optional_tag(model):
+    text = " ".join(main_blocks(model, [re.sub(r"</?(html|head|body)>|</(p|li|option)>", "", PAGE)])[0])
+    assert text.count("nobody had slept") == text.count("wind turned") == 8
