@@ -15,7 +15,7 @@ from tessera.functions.scalars import money_quotient
 
 
 class RepriceRefused(RuntimeError):
-    """A price to reprice has no, or more than one, base price, or a zero rate."""
+    """A price to reprice has no base price, contradictory ones, or a zero rate."""
 
 
 def price_with_rate(prices: DataFrame, rates: DataFrame) -> DataFrame:
@@ -38,18 +38,18 @@ def reprice_currencies(prices: DataFrame, rates: DataFrame, base: str = "PLN") -
     whose currency has no rate are ``'dropped'`` with their old amount; the rest are
     ``'repriced'`` to base amount / rate, truncated to 4 places.  Raises
     :class:`RepriceRefused` before returning when a row to reprice has no base price,
-    more than one, or a zero rate.  Running it again on the kept and repriced rows
+    base prices that differ, or a zero rate; equal ones count as one.  Running it again on the kept and repriced rows
     changes nothing.
     """
     base_prices = (
         prices.where(F.col("currency") == base)
         .groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("_bases"), F.first("amount").alias("_base_amount"))
+        .agg(F.min("amount").alias("_base_amount"), F.max("amount").alias("_highest"))
     )
     rated = price_with_rate(prices, rates).join(base_prices, "product_id", "left")
     to_reprice = (F.col("currency") != base) & F.col("pln_rate").isNotNull()
     problems = rated.where(to_reprice).agg(
-        F.count_if(F.coalesce(F.col("_bases"), F.lit(0)) != 1).alias("bad_base"),
+        F.count_if(~F.coalesce(F.col("_base_amount") == F.col("_highest"), F.lit(False))).alias("bad_base"),
         F.count_if(F.col("pln_rate") == 0).alias("zero_rate"),
     ).first()
     if problems["bad_base"] or problems["zero_rate"]:

@@ -39,7 +39,7 @@ SELECT p.product_id, p.currency,
        CASE WHEN p.currency = 'PLN' THEN 'kept' WHEN r.pln IS NULL THEN 'dropped' ELSE 'repriced' END AS outcome
 FROM price_list p
 LEFT JOIN currency_rates r ON p.currency = r.currency
-LEFT JOIN (SELECT product_id, amount FROM price_list WHERE currency = 'PLN') b ON b.product_id = p.product_id
+LEFT JOIN (SELECT DISTINCT product_id, amount FROM price_list WHERE currency = 'PLN') b ON b.product_id = p.product_id
 """
 
 

@@ -32,9 +32,9 @@ def test_job_matches_sql(spark, sf_mid, job, sql):
     assert_same_rows(job(spark, sf_mid).collect(), duckdb_rows(sf_mid, sql))
 
 
-REPEATED_BASE_SQL = """
+DIFFERENT_BASES_SQL = """
 SELECT COUNT(*) FROM (SELECT product_id FROM price_list WHERE currency = 'PLN'
-                      GROUP BY product_id HAVING COUNT(*) > 1) t
+                      GROUP BY product_id HAVING COUNT(DISTINCT amount) > 1) t
 WHERE product_id IN (SELECT product_id FROM price_list p JOIN currency_rates r USING (currency)
                      WHERE p.currency <> 'PLN')
 """
@@ -42,7 +42,7 @@ WHERE product_id IN (SELECT product_id FROM price_list p JOIN currency_rates r U
 
 @pytest.mark.parametrize("job,sql", CASES, ids=IDS)
 def test_job_on_odd_rows(spark, odd_dir, job, sql):
-    if job is plans.repriced_prices and duckdb_rows(odd_dir, REPEATED_BASE_SQL)[0][0]:
+    if job is plans.repriced_prices and duckdb_rows(odd_dir, DIFFERENT_BASES_SQL)[0][0]:
         with pytest.raises(finance.RepriceRefused):
             job(spark, odd_dir)
         return
@@ -55,17 +55,17 @@ def _prices(spark, rows):
     )
 
 
-RATES = [("PLN", "1"), ("EUR", "4.60"), ("USD", "3.95"), ("RUB", "0.01")]
+RATES = [("PLN", "1"), ("EUR", "4.20"), ("USD", "3.70"), ("RUB", "0.05")]
 
 
 def test_reprice_small_case_and_idempotence(spark):
-    prices = _prices(spark, [(1, "PLN", "5000"), (1, "EUR", "1100"), (2, "PLN", "800"),
-                             (2, "USD", "200"), (3, "PLN", "200"), (3, "RUB", "15000")])
+    prices = _prices(spark, [(1, "PLN", "930"), (1, "EUR", "77"), (2, "PLN", "1250.50"),
+                             (2, "USD", "9"), (3, "PLN", "64"), (3, "RUB", "1")])
     rates = spark.createDataFrame([(c, D(r)) for c, r in RATES], "currency string, pln decimal(19,4)")
     out = {(r.product_id, r.currency): (r.amount, r.outcome) for r in finance.reprice_currencies(prices, rates).collect()}
-    assert out[(1, "EUR")] == (D("1086.9565"), "repriced")
-    assert out[(2, "USD")] == (D("202.5316"), "repriced")
-    assert out[(3, "RUB")] == (D("20000.0000"), "repriced")
+    assert out[(1, "EUR")] == (D("221.4285"), "repriced")
+    assert out[(2, "USD")] == (D("337.9729"), "repriced")
+    assert out[(3, "RUB")] == (D("1280.0000"), "repriced")
     no_rub = rates.where("currency <> 'RUB'")
     second = finance.reprice_currencies(prices, no_rub)
     assert {(r.product_id, r.currency): r.outcome for r in second.collect()}[(3, "RUB")] == "dropped"
@@ -85,21 +85,27 @@ def test_reprice_refuses(spark, rows, rates):
         finance.reprice_currencies(_prices(spark, rows), r)
 
 
+def test_equal_base_prices_count_once(spark):
+    rates = spark.createDataFrame([(c, D(r)) for c, r in RATES], "currency string, pln decimal(19,4)")
+    prices = _prices(spark, [(1, "PLN", "84"), (1, "PLN", "84"), (1, "EUR", "1"), (1, "EUR", "1")])
+    found = sorted((r.currency, r.amount, r.outcome) for r in finance.reprice_currencies(prices, rates).collect())
+    assert found == [("EUR", D("20"), "repriced")] * 2 + [("PLN", D("84"), "kept")] * 2
+
+
 def test_payroll_small_case(spark):
-    employees = spark.createDataFrame([(1, D("2000")), (2, D("500000"))], "employee_id bigint, gross decimal(19,4)")
-    history = spark.createDataFrame(
-        [(1, 1, 2022, 1, D("2500"), D("3000")), (2, 1, 2022, 2, None, None), (3, 1, 2022, 3, None, None),
-         (4, 1, 2022, 4, None, None), (5, 2, 2022, 1, None, D("30000")), (6, 2, 2022, 3, None, None),
-         (7, 2, 2022, 4, None, None)],
-        "id bigint, employee_id bigint, year int, month int, net decimal(19,4), gross decimal(19,4)",
-    )
+    employees = spark.createDataFrame([(7, D("3100")), (8, D("410000"))], "employee_id bigint, gross decimal(19,4)")
+    history = [
+        (20, 7, 2021, 1, D("4150"), D("5000")), (21, 7, 2021, 2, None, None), (22, 7, 2021, 3, None, None),
+        (23, 8, 2021, 1, None, D("20000")), (24, 8, 2021, 3, None, None),  # February is missing
+    ]
+    history = spark.createDataFrame(history, "id bigint, employee_id bigint, year int, month int, net decimal(19,4), gross decimal(19,4)")
     logged = []
-    for month in (2, 3, 4):
-        history, exceptions = finance.payroll_month(employees, history, 2022, month)
+    for month in (2, 3):
+        history, exceptions = finance.payroll_month(employees, history, 2021, month)
         history = spark.createDataFrame(history.collect(), history.schema)
         logged += [tuple(r) for r in exceptions.collect()]
     rows = {r.id: (r.net, r.gross) for r in history.collect()}
-    assert rows[1] == (D("2500"), D("3000"))
-    assert all(rows[i] == (D("1660"), D("2000")) for i in (2, 3, 4))
-    assert rows[6] == (None, None) and rows[7] == (None, None)
-    assert sorted(logged) == [(2, 3, 2022), (2, 4, 2022)]
+    assert rows[20] == (D("4150"), D("5000"))
+    assert rows[21] == rows[22] == (D("2573"), D("3100"))  # 17 % tax
+    assert rows[24] == (None, None)
+    assert logged == [(8, 3, 2021)]
