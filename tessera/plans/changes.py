@@ -71,10 +71,10 @@ WHERE NOT COALESCE(ship_date < order_date, false)
 def pending_order_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the pending-orders queue twice, writing it after each merge."""
     headers = read_table(spark, tables_dir, "order_headers")
-    queue_table = f"{fresh_dir(spark, 'pending_orders')}/queue"
+    folder = fresh_dir(spark, "pending_orders")
     empty = spark.createDataFrame([], "order_id bigint, delayed boolean")
-    first = tables.write_version(changes.merge_pending_orders(empty, headers, FIRST_MERGE_AT), queue_table)
-    return tables.write_version(changes.merge_pending_orders(first, headers, SECOND_MERGE_AT), queue_table)
+    first = tables.write_table(changes.merge_pending_orders(empty, headers, FIRST_MERGE_AT), f"{folder}/first")
+    return tables.write_table(changes.merge_pending_orders(first, headers, SECOND_MERGE_AT), f"{folder}/second")
 
 
 def _merge_sql(queue_sql: str, t: str) -> str:

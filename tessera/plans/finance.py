@@ -159,8 +159,8 @@ def payroll_june_to_december(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pay June to December 2024 in order.
 
     Only the 2024 rows can change, so the history is split by year once: other
-    years pass through untouched, and the 2024 rows are written as a new version
-    after every month.  The next month reads that version, which also cuts the
+    years pass through untouched, and the 2024 rows are written to a new folder
+    after every month.  The next month reads that folder, which also cuts the
     plan's lineage.  The other years are written beside them, so after every month the
     folder holds the whole history.  Exceptions are appended per month."""
     employees, history = _payroll_inputs(spark, tables_dir)
@@ -171,7 +171,7 @@ def payroll_june_to_december(spark: SparkSession, tables_dir: str) -> DataFrame:
     for month in PAYROLL_MONTHS:
         year_rows, exceptions = finance.payroll_month(employees, year_rows, PAYROLL_YEAR, month)
         exceptions.write.mode("append").parquet(f"{folder}/exceptions")
-        year_rows = tables.write_version(year_rows, f"{folder}/salary_history_{PAYROLL_YEAR}", version=month)
+        year_rows = tables.write_table(year_rows, f"{folder}/salary_history_{PAYROLL_YEAR}/after_month_{month}")
     return other_years.unionByName(year_rows)
 
 

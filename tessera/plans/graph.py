@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tessera.operators import graph, separation
+from tessera.operators import graph, separation, triangles
 from tessera.session import fresh_dir, read_table
 from tessera.sources import tables
 
@@ -231,3 +231,23 @@ def steps_from_busiest_actor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many shared movies separate every person from the busiest actor."""
     nodes, rels = _graph(spark, tables_dir)
     return separation.steps_from_busiest(nodes, rels)
+
+
+def acting_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many partners each person acted with, and how many threes who all acted together."""
+    nodes, rels = _graph(spark, tables_dir)
+    return triangles.partners_and_triangles(nodes, rels)
+
+
+ACTING_TRIANGLES_SQL = f"""
+WITH r AS (SELECT DISTINCT p.element_id AS person, m.element_id AS movie FROM {RELS_SQL} r
+           JOIN {NODES_SQL} p ON p.label = 'Person' AND p.element_id IN (r.src, r.dst)
+           JOIN {NODES_SQL} m ON m.label = 'Movie' AND m.element_id IN (r.src, r.dst)
+           WHERE r.type = 'ACTED_IN'),
+     e AS (SELECT DISTINCT x.person AS a, y.person AS b FROM r x JOIN r y ON x.movie = y.movie AND x.person <> y.person),
+     t AS (SELECT e.a, COUNT(*) // 2 AS triangles FROM e JOIN e f ON f.a = e.b JOIN e g ON g.a = f.b AND g.b = e.a GROUP BY e.a),
+     d AS (SELECT a, COUNT(*) AS partners FROM e GROUP BY a)
+SELECT n.element_id, n.name, COALESCE(d.partners, 0), COALESCE(t.triangles, 0)
+FROM {NODES_SQL} n LEFT JOIN d ON d.a = n.element_id LEFT JOIN t ON t.a = n.element_id
+WHERE n.label = 'Person'
+"""

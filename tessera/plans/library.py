@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tessera.functions import scalars
 from tessera.functions.json_fields import text_fields_sql
 from tessera.functions.validators import register_validators
-from tessera.operators import library, pairs, reader_merge, timelines
+from tessera.operators import library, lookalikes, pairs, reader_merge, timelines
 from tessera.session import fresh_dir, read_table
 from tessera.sources import tables
 
@@ -162,7 +162,7 @@ def ingest_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
     reader_table = f"{folder}/readers"
     columns = ["reader_id", "pesel", "surname", "city", "birth_date", "last_loan"]
     empty = spark.createDataFrame([], decided.select(*columns).schema)
-    tables.write_version(empty, reader_table)
+    tables.write_table(empty, reader_table)
     accepted = decided.where(F.col("outcome") == "accepted").select(*columns)
     tables.append_to_table(accepted, reader_table)
     rejected = decided.where(F.col("outcome") == "rejected").select("reader_id", "reason")
@@ -341,7 +341,7 @@ CROSS JOIN (SELECT DISTINCT last_name FROM shoppers WHERE last_name IS NOT NULL)
 def random_name_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """44 distinct random name pairs (seed 42), replacing the pair table's contents."""
     sample = pairs.sample_unique_pairs(_shoppers(spark, tables_dir), PAIR_COUNT, PAIR_SEED)
-    return tables.replace_from_query(sample, f"{fresh_dir(spark, 'pairs')}/table")
+    return tables.replace_from_query(sample, "random_name_pairs")
 
 
 def city_loan_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -427,3 +427,21 @@ WITH r AS (SELECT loan_id, MIN(returned_on) AS back FROM loan_returns GROUP BY 1
 SELECT copy_id, CAST(MIN(day) AS DATE) AS first_day, COUNT(*) AS days_double, MAX(held) AS most_loans
 FROM n WHERE held >= 2 GROUP BY 1
 """
+
+
+def mistyped_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of registrations that may be one reader: names and birth date are equal or differ
+    by one typing error."""
+    return lookalikes.reader_lookalikes(_readers(spark, tables_dir))
+
+
+_CHANGED = " + ".join(f"(a.{c} <> b.{c})::INT" for c in lookalikes.COMPARED)
+_EDITS = " + ".join(f"damerau_levenshtein(a.{c}, b.{c})" for c in lookalikes.COMPARED)
+
+# Every pair of registrations is compared; for small tables only.
+MISTYPED_REGISTRATIONS_SQL = f"""
+WITH t AS (SELECT reader_id, {", ".join(f"lower(trim({c})) AS {c}" for c in lookalikes.COMPARED)} FROM {READER_TEXT_SQL} r
+           WHERE surname IS NOT NULL AND name IS NOT NULL AND birth_date IS NOT NULL)
+SELECT a.reader_id, b.reader_id AS other_id, {_CHANGED} AS edits FROM t a JOIN t b ON a.reader_id < b.reader_id
+WHERE {_EDITS} <= 1
+"""

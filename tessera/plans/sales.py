@@ -6,8 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tessera.operators import baskets, categories, reports, timelines
-from tessera.session import read_table
+from tessera.operators import baskets, categories, fulfilment, reports, sketches, timelines
+from tessera.operators.changelog import committed_state
+from tessera.plans.changelog import COMMITTED_STOCK_SQL, stock_base
+from tessera.session import fresh_dir, read_table
+from tessera.sources.tables import write_table
 
 # As-of time of the order-date arithmetic and the delayed flag.
 ORDERS_AS_OF = dt.datetime(2024, 1, 1)
@@ -364,3 +367,61 @@ SELECT GROUPING(category_id) = 0 AS by_category, GROUPING(city) = 0 AS by_city,
        category_id, city, month, COALESCE(SUM(revenue), 0) AS revenue
 FROM l GROUP BY CUBE (category_id, city, month)
 """
+
+
+def customers_by_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct customers of every span of months, from one stored sketch a month."""
+    return sketches.customer_spans(read_table(spark, tables_dir, "order_headers"))
+
+
+def load_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load raw order lines: accepted ones go to a sales table, the others with their reason to
+    a quarantine; returns every line's outcome."""
+    headers, details, shoppers, products = (read_table(spark, tables_dir, t) for t in ("order_headers", "order_details", "shoppers", "products"))
+    folder = fresh_dir(spark, "sales")
+    lines = write_table(fulfilment.checked_lines(headers, details, shoppers, products), f"{folder}/checked")
+    write_table(lines.where("reason is null").drop("outcome", "reason"), f"{folder}/sales")
+    write_table(lines.where("reason is not null").drop("outcome"), f"{folder}/quarantine")
+    return lines
+
+
+LOAD_SALES_SQL = """
+WITH o AS (SELECT DISTINCT ON (order_id) * FROM order_headers), d AS (SELECT DISTINCT ON (detail_id) * FROM order_details),
+     l AS (SELECT d.*, o.customer_id, o.order_date, p.category_id,
+                  CASE WHEN o.order_id IS NULL THEN 'unknown_order'
+                       WHEN o.customer_id IS NULL OR o.customer_id NOT IN (SELECT customer_id FROM shoppers) THEN 'unknown_customer'
+                       WHEN p.product_id IS NULL THEN 'unknown_product'
+                       WHEN o.ship_date < o.order_date THEN 'ship_after_order'
+                       WHEN o.due_date < o.order_date THEN 'due_after_order' END AS reason
+           FROM d LEFT JOIN o USING (order_id) LEFT JOIN products p ON p.product_id = d.product_id)
+SELECT detail_id, order_id, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS outcome, reason,
+       customer_id, order_date, product_id, category_id,
+       CAST(order_qty * unit_price * (1 - unit_price_discount) AS DECIMAL(38,8)) AS line_total
+FROM l
+"""
+
+# Time at which waiting orders are counted.
+ALLOCATED_AT = dt.datetime(2025, 1, 1)
+
+
+def allocate_waiting_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What can ship and what must wait: committed stock shared out among waiting orders."""
+    stock = committed_state(stock_base(spark, tables_dir), read_table(spark, tables_dir, "stock_log"), "product_id", "qty")
+    headers, details = read_table(spark, tables_dir, "order_headers"), read_table(spark, tables_dir, "order_details")
+    return fulfilment.allocate_stock(stock, headers, details, ALLOCATED_AT)
+
+
+ALLOCATION_SQL = f"""
+WITH o AS (SELECT DISTINCT ON (order_id) * FROM order_headers), d AS (SELECT DISTINCT ON (detail_id) * FROM order_details),
+     s AS ({COMMITTED_STOCK_SQL}),
+     l AS (SELECT d.detail_id, d.order_id, d.product_id, d.order_qty, GREATEST(COALESCE(s.qty, 0), 0) AS stock,
+                  COALESCE(SUM(d.order_qty) OVER (PARTITION BY d.product_id ORDER BY o.order_date, o.order_id, d.detail_id
+                                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+           FROM d JOIN o USING (order_id) LEFT JOIN s ON s.product_id = d.product_id
+           WHERE d.order_qty > 0 AND COALESCE(o.status NOT IN (4, 6), true)
+             AND (o.ship_date IS NULL OR o.ship_date > TIMESTAMP '{ALLOCATED_AT}'))
+SELECT detail_id, order_id, product_id, order_qty AS requested,
+       CAST(GREATEST(0, LEAST(order_qty, stock - before)) AS INTEGER) AS allocated,
+       CAST(order_qty - GREATEST(0, LEAST(order_qty, stock - before)) AS INTEGER) AS backordered
+FROM l
+"""

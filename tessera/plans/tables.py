@@ -37,9 +37,8 @@ SCAN_PRODUCTS_SQL = "SELECT * FROM products"
 def typed_rate_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load currency_rates into a rate table with its declared schema, dropping any
     earlier contents, and read it back."""
-    target = f"{fresh_dir(spark, 'currency_rates')}/table"
     rates = read_table(spark, tables_dir, "currency_rates")
-    return tables.load_typed_table(rates, RATE_SCHEMA, target)
+    return tables.load_typed_table(rates, RATE_SCHEMA, "typed_rates")
 
 
 RATES_SQL = "SELECT currency, pln, quoted_at FROM currency_rates"
@@ -48,8 +47,8 @@ RATES_SQL = "SELECT currency, pln, quoted_at FROM currency_rates"
 def append_missing_currencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append a rate row, naming only the currency, for each priced currency with no
     rate; the rate stays NULL and the quote time takes its default."""
-    target = f"{fresh_dir(spark, 'currency_rates')}/table"
-    rates = tables.write_version(read_table(spark, tables_dir, "currency_rates"), target)
+    target = fresh_dir(spark, "currency_rates")
+    rates = tables.write_table(read_table(spark, tables_dir, "currency_rates"), target)
     missing = (
         read_table(spark, tables_dir, "price_list")
         .select("currency")
@@ -70,9 +69,9 @@ FROM price_list WHERE currency NOT IN (SELECT currency FROM currency_rates)
 
 def replace_with_out_of_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refill a products table with its own rows whose stock is zero."""
-    target = f"{fresh_dir(spark, 'products')}/table"
-    current = tables.write_version(read_table(spark, tables_dir, "products"), target)
-    return tables.replace_from_query(current.where(F.col("stock_qty") == 0), target)
+    table = "products_to_reorder"
+    tables.replace_from_query(read_table(spark, tables_dir, "products"), table)
+    return tables.replace_from_query(spark.table(table).where(F.col("stock_qty") == 0), table)
 
 
 OUT_OF_STOCK_SQL = "SELECT * FROM products WHERE stock_qty = 0"

@@ -1,10 +1,8 @@
 """Table sources and sinks: typed loads, appends and replacements.
 
-Parquet has no row-level changes, so every change produces a new DataFrame.  A
-table that changes is kept as immutable versions (:mod:`tessera.sources.versions`):
-dropping and recreating it, or refilling it from a query over itself, writes its
-next version, so no plan ever overwrites or deletes a path, least of all one it
-reads.  Plain writes go to new paths only.
+A table that is replaced goes to a new Parquet folder, and the session's name for the table
+then points there.  So no plan overwrites a path, least of all one it reads, and a DataFrame
+taken from the table earlier still reads the old rows.  Appends add files to a folder.
 """
 
 from __future__ import annotations
@@ -15,7 +13,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StructType
 
-from tessera.sources.versions import VersionedTables
+from tessera.session import fresh_dir
 
 
 class NullInRequiredColumn(ValueError):
@@ -29,29 +27,21 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_version(df: DataFrame, root: str, version: int | None = None) -> DataFrame:
-    """Make ``df`` the next version of the table at ``root`` (or version ``version``,
-    when the caller numbers them) and return it read back.  Earlier versions stay on
-    disk untouched; readers of the table see the new one."""
-    store = VersionedTables(df.sparkSession, root, {"data": df.schema})
-    written = store.replace({"data": df}) if version is None else store.write(version, {"data": df})
-    return written["data"]
-
-
-def append_to_table(rows: DataFrame, root: str) -> DataFrame:
-    """Add ``rows`` to the table at ``root`` and return the whole table.  The rows that it
+def append_to_table(rows: DataFrame, path: str) -> DataFrame:
+    """Add ``rows`` to the table at ``path`` and return the whole table.  The rows that it
     already holds are neither read nor written again."""
-    VersionedTables(rows.sparkSession, root, {"data": rows.schema}).append({"data": rows})
-    return read_current(rows.sparkSession, root, rows.schema)
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def read_current(spark, root: str, schema: StructType) -> DataFrame:
-    """The current version of the table at ``root``."""
-    store = VersionedTables(spark, root, {"data": schema})
-    version = store.latest()
-    if version is None:
-        raise LookupError(f"no table at {root}")
-    return store.read("data", version)
+def replace_from_query(query: DataFrame, name: str) -> DataFrame:
+    """Make ``query``'s rows the only ones of the session's table ``name``.
+
+    ``query`` may read the table itself.  A failed write leaves the table as it was.
+    """
+    written = write_table(query, fresh_dir(query.sparkSession, name))
+    written.createOrReplaceTempView(name)
+    return written
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
@@ -59,15 +49,15 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def load_typed_table(df: DataFrame, schema: StructType, root: str) -> DataFrame:
-    """Drop the table at ``root`` if present, create it with ``schema`` and load
+def load_typed_table(df: DataFrame, schema: StructType, name: str) -> DataFrame:
+    """Drop the session's table ``name`` if present, create it with ``schema`` and load
     ``df`` into it; returns the loaded table.
 
-    The new contents become the table's next version, so whatever the table held
-    before is no longer visible.  Parquet accepts but does not enforce NOT NULL, so
-    the required columns are checked with one aggregate first; a NULL raises
-    :class:`NullInRequiredColumn` and leaves no table at ``root``.
+    Parquet accepts but does not enforce NOT NULL, so the required columns are checked with
+    one aggregate first; a NULL raises :class:`NullInRequiredColumn` and leaves no table.
+    ``df`` may read the dropped table.
     """
+    df.sparkSession.catalog.dropTempView(name)
     typed = conform(df, schema)
     required = [f.name for f in schema.fields if not f.nullable]
     if required:
@@ -76,11 +66,8 @@ def load_typed_table(df: DataFrame, schema: StructType, root: str) -> DataFrame:
         ).first()
         bad = {c: nulls[c] for c in required if nulls[c]}
         if bad:
-            earlier = VersionedTables(df.sparkSession, root, {"data": schema})
-            if earlier.latest() is not None:
-                earlier.replace(None)
             raise NullInRequiredColumn(f"NULL in required columns: {bad}")
-    return write_version(typed, root)
+    return replace_from_query(typed, name)
 
 
 def rows_to_append(
@@ -99,12 +86,3 @@ def rows_to_append(
             value = F.lit(None)
         filled.append(value.cast(f.dataType).alias(f.name))
     return rows.select(*filled)
-
-
-def replace_from_query(query: DataFrame, root: str) -> DataFrame:
-    """Empty the table at ``root`` and refill it with ``query``'s rows.
-
-    ``query`` may read the table itself: the new rows become its next version, in
-    new folders, so the write never touches the files the query reads.
-    """
-    return write_version(query, root)

@@ -1,9 +1,6 @@
 """Structured Streaming jobs that keep a table current from a stream of rows.
 
-Parquet has no MERGE, so each maintained table is a sequence of immutable versions
-(see :mod:`tessera.sources.versions`), one per micro-batch.  A batch reads the
-newest version before its own id, merges its rows and writes version
-``batch_id``.  A replayed batch (after a failure or restart) writes the same
-version again from the same input, so no change is lost or applied twice; the
-query's checkpoint records which batches are done.
+Batches only add rows for what they change; the newest row of a key is found on reading.
+Adding a batch's rows once more changes nothing, so a batch repeated after a failure is
+harmless.  What must be remembered between batches is in Spark's own state and checkpoint.
 """

@@ -1,7 +1,6 @@
 """The pending-orders queue kept current from order headers read as a stream.
 
-Every micro-batch is merged into the queue at one fixed time; since a merge only
-adds orders not yet queued and removes orders shipped by that time, the final
+All orders are judged at one fixed time, and an order once seen as shipped stays out, so the
 queue does not depend on arrival order, batch boundaries or repeated rows.
 """
 
@@ -9,70 +8,42 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from tessera.operators.changes import merge_pending_orders
-from tessera.sources.versions import VersionedTables
+from tessera.sources.tables import append_to_table
+from tessera.streaming.files import read_files, start
 
-QUEUE = StructType([StructField("order_id", LongType()), StructField("delayed", BooleanType())])
+ORDERS = "order_id bigint, shipped boolean, delayed boolean"
 
 
-def _store(spark: SparkSession, root: str) -> VersionedTables:
-    return VersionedTables(spark, root, {"queue": QUEUE})
-
-
-def apply_orders_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, as_of: dt.datetime) -> None:
-    """Merge one micro-batch of order headers into the queue as version ``batch_id``."""
-    store = _store(spark, root)
-    queue = store.read("queue", store.latest(before=batch_id))
-    store.write(batch_id, {"queue": merge_pending_orders(queue, batch, as_of)})
+def upsert(root: str, headers: DataFrame, as_of: dt.datetime) -> None:
+    """Add each order of ``headers`` to the table under ``root``: whether it has shipped by
+    ``as_of``, and its flag in the queue, false when its due date has passed by then."""
+    t = F.lit(as_of).cast("timestamp_ntz")
+    shipped, overdue = (F.coalesce(test, F.lit(False)) for test in (F.col("ship_date") <= t, F.col("due_date") < t))
+    append_to_table(headers.select("order_id", shipped.alias("shipped"), (~overdue).alias("delayed")).distinct(), f"{root}/orders")
 
 
 def current_queue(spark: SparkSession, root: str) -> DataFrame:
-    store = _store(spark, root)
-    return store.read("queue", store.latest())
+    """The orders not yet shipped, with their flag."""
+    orders = spark.read.schema(ORDERS).parquet(f"{root}/orders")
+    found = orders.groupBy("order_id").agg(F.max("shipped").alias("shipped"), F.min("delayed").alias("delayed"))
+    return found.where("not shipped").select("order_id", "delayed")
 
 
 def start_orders_stream(
-    spark: SparkSession,
-    headers_path: str,
-    root: str,
-    as_of: dt.datetime,
-    max_files_per_trigger: int | None = None,
-    processing_time: str | None = None,
+    spark: SparkSession, headers_path: str, root: str, as_of: dt.datetime,
+    max_files_per_trigger: int | None = None, processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start keeping the queue under ``root`` current from the order-header files at
-    ``headers_path`` (a folder or glob), merging each batch at ``as_of``.  With
-    ``processing_time`` the query keeps running; without it, it drains the files
-    available now and stops.  Progress is checkpointed under ``root``."""
-    store = _store(spark, root)
-    if store.latest() is None:
-        store.write(-1, {"queue": spark.createDataFrame([], QUEUE)})
-    schema = spark.read.parquet(headers_path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = (
-        reader.parquet(headers_path)
-        .writeStream.foreachBatch(lambda df, batch_id: apply_orders_batch(spark, root, df, batch_id, as_of))
-        .option("checkpointLocation", f"{root}/_checkpoint")
-    )
-    if processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    else:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    ``headers_path`` (see :func:`tessera.streaming.files.start`), judging orders at ``as_of``."""
+    headers = read_files(spark, headers_path, max_files_per_trigger)
+    upsert(root, spark.createDataFrame([], headers.schema), as_of)  # so that the table exists before the first batch
+    return start(headers.writeStream.foreachBatch(lambda batch, _: upsert(root, batch, as_of)), root, processing_time)
 
 
-def run_orders_stream(
-    spark: SparkSession,
-    headers_path: str,
-    root: str,
-    as_of: dt.datetime,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
+def run_orders_stream(spark: SparkSession, headers_path: str, root: str, as_of: dt.datetime, max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume every order-header file available at ``headers_path`` and return the
     queue; a later call resumes where this one stopped."""
     start_orders_stream(spark, headers_path, root, as_of, max_files_per_trigger).awaitTermination()

@@ -1,127 +1,66 @@
 """Committed stock state kept current from the stock change log read as a stream.
 
-A transaction's changes wait in a pending table until its commit row arrives (then
-they are applied) or its rollback row arrives (then they are dropped).  The state
-keeps, per product, the sequence number of the change that set it, deletions
-included, so a transaction committing late cannot overwrite a later change: the
-result equals applying all committed changes in sequence order.
+Changes and commits are joined as two streams on their transaction, so a change takes effect
+in the batch in which the later of the two arrives; a rollback without a commit never lets it
+through.  Each change keeps its sequence number, deletions included, so a transaction that
+commits late cannot undo a later change: the result equals applying all committed changes in
+sequence order.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (
-    BooleanType, IntegerType, LongType, StringType, StructField, StructType,
-)
 
 from tessera.operators.changelog import CHANGE_OPS
-from tessera.sources.versions import VersionedTables
+from tessera.sources.tables import append_to_table
+from tessera.streaming.files import read_files, start
 
-STATE = StructType([
-    StructField("product_id", LongType()), StructField("present", BooleanType()),
-    StructField("qty", IntegerType()), StructField("seq", LongType()),
-])
-PENDING = StructType([
-    StructField("txn_id", LongType()), StructField("seq", LongType()), StructField("op", StringType()),
-    StructField("product_id", LongType()), StructField("qty", IntegerType()),
-])
-CLOSED = StructType([StructField("txn_id", LongType()), StructField("committed", BooleanType())])
+CHANGES = "product_id bigint, seq bigint, present boolean, qty int"
 
-_BASE_SEQ = -(2**63)
 
+def committed_changes(log: DataFrame) -> DataFrame:
+    """The changes of committed transactions, from the log as a table or a stream.  On a stream
+    a transaction may commit at any later time, so its changes are remembered without limit."""
+    changes = log.where(F.col("op").isin(*CHANGE_OPS)).select(
+        F.col("product_id").cast("bigint"), F.col("seq").cast("bigint"), (F.col("op") != "delete").alias("present"),
+        F.when(F.col("op") != "delete", F.col("qty")).cast("int").alias("qty"), "txn_id",
+    )
+    commits = log.where(F.col("op") == "commit").select(F.col("txn_id").alias("committed"))
+    return changes.join(commits, F.expr("txn_id = committed")).drop("txn_id", "committed")
 
-def _store(spark: SparkSession, root: str) -> VersionedTables:
-    return VersionedTables(spark, root, {"state": STATE, "pending": PENDING, "closed": CLOSED})
 
+def _newest(changes: DataFrame) -> DataFrame:
+    """The change with the highest ``seq`` of each product."""
+    return changes.groupBy("product_id").agg(F.max("seq").alias("seq"), *[F.max_by(c, "seq").alias(c) for c in ("present", "qty")])
 
-def start_state(spark: SparkSession, root: str, base: DataFrame) -> None:
-    """Write version -1 from ``base`` (product_id, qty) unless the store has one."""
-    store = _store(spark, root)
-    if store.latest() is not None:
-        return
-    state = base.select(
-        F.col("product_id").cast("bigint"), F.lit(True).alias("present"),
-        F.col("qty").cast("int"), F.lit(_BASE_SEQ).cast("bigint").alias("seq"),
-    )
-    store.write(-1, {
-        "state": state,
-        "pending": spark.createDataFrame([], PENDING),
-        "closed": spark.createDataFrame([], CLOSED),
-    })
-
-
-def apply_log_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
-    """Merge one micro-batch of log rows into the store as version ``batch_id``."""
-    store = _store(spark, root)
-    prev = store.latest(before=batch_id)
-    state, pending, closed = (store.read(n, prev) for n in ("state", "pending", "closed"))
-    closers = (
-        batch.where(F.col("op").isin("commit", "rollback"))
-        .groupBy("txn_id")
-        .agg(F.max(F.col("op") == "commit").alias("committed"))
-    )
-    closed_all = closed.unionByName(closers).groupBy("txn_id").agg(F.max("committed").alias("committed"))
-    pool = pending.unionByName(batch.where(F.col("op").isin(*CHANGE_OPS)).select(*PENDING.fieldNames()))
-    ready = pool.join(closed_all.where("committed").select("txn_id"), "txn_id", "left_semi")
-    still_open = pool.join(closed_all.select("txn_id"), "txn_id", "left_anti")
-    applied = ready.select(
-        "product_id", (F.col("op") != "delete").alias("present"),
-        F.when(F.col("op") != "delete", F.col("qty")).alias("qty"), "seq",
-    )
-    # Sequence numbers are unique, so every max_by picks the same (latest) change.
-    new_state = state.unionByName(applied).groupBy("product_id").agg(
-        F.max_by("present", "seq").alias("present"),
-        F.max_by("qty", "seq").alias("qty"),
-        F.max("seq").alias("seq"),
-    )
-    store.write(batch_id, {"state": new_state, "pending": still_open, "closed": closed_all})
 
+def upsert(root: str, changes: DataFrame) -> None:
+    """Add the newest of ``changes`` for each product to the table under ``root``; only
+    changed products are written."""
+    append_to_table(_newest(changes), f"{root}/stock")
 
-def current_stock(spark: SparkSession, root: str) -> DataFrame:
-    """The maintained table: one row per present product with its quantity."""
-    store = _store(spark, root)
-    return store.read("state", store.latest()).where("present").select("product_id", "qty")
+
+def current_stock(base: DataFrame, root: str) -> DataFrame:
+    """The maintained table: one row per present product with its quantity, from the rows
+    added under ``root`` and, for products without any, from ``base`` (product_id, qty)."""
+    added = base.sparkSession.read.schema(CHANGES).parquet(f"{root}/stock")
+    first = base.selectExpr("cast(product_id as bigint) as product_id", "cast(-9223372036854775808 as bigint) as seq", "true as present", "cast(qty as int) as qty")
+    return _newest(first.unionByName(added)).where("present").select("product_id", "qty")
 
 
 def start_stock_stream(
-    spark: SparkSession,
-    log_path: str,
-    base: DataFrame,
-    root: str,
-    max_files_per_trigger: int | None = None,
-    processing_time: str | None = None,
+    spark: SparkSession, log_path: str, root: str, max_files_per_trigger: int | None = None, processing_time: str | None = None
 ) -> StreamingQuery:
     """Start keeping the stock table under ``root`` current from the log files at
-    ``log_path`` (a folder or glob).  With ``processing_time`` (for example
-    ``"1 minute"``) the query keeps running and picks up new files; without it, it
-    drains the files available now and stops.  Progress is checkpointed under
-    ``root``, so a restarted query resumes where the last one stopped."""
-    start_state(spark, root, base)
-    schema = spark.read.parquet(log_path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = (
-        reader.parquet(log_path)
-        .writeStream.foreachBatch(lambda df, batch_id: apply_log_batch(spark, root, df, batch_id))
-        .option("checkpointLocation", f"{root}/_checkpoint")
-    )
-    if processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    else:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def run_stock_stream(
-    spark: SparkSession,
-    log_path: str,
-    base: DataFrame,
-    root: str,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
+    ``log_path`` (see :func:`tessera.streaming.files.start`)."""
+    upsert(root, spark.createDataFrame([], CHANGES))  # so that the table exists before the first batch
+    changes = committed_changes(read_files(spark, log_path, max_files_per_trigger))
+    return start(changes.writeStream.foreachBatch(lambda batch, _: upsert(root, batch)), root, processing_time)
+
+
+def run_stock_stream(spark: SparkSession, log_path: str, base: DataFrame, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume every log file available at ``log_path`` and return the maintained
     stock table; a later call resumes where this one stopped."""
-    start_stock_stream(spark, log_path, base, root, max_files_per_trigger).awaitTermination()
-    return current_stock(spark, root)
+    start_stock_stream(spark, log_path, root, max_files_per_trigger).awaitTermination()
+    return current_stock(base, root)

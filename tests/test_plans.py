@@ -10,7 +10,7 @@ from tessera.plans import changelog, changes, documents, finance, graph, library
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 # Jobs that consume a stream to completion; their plans are checked through the batch twins.
-SKIP = {"streamed_stock_state", "streamed_pending_orders"}
+SKIP = {"streamed_stock_state", "streamed_pending_orders", "stalled_stock_changes"}
 
 
 def _jobs():

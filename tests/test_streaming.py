@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tessera.operators import changelog, changes
 from tessera.plans import changelog as log_plans
 from tessera.plans import streams
-from tessera.streaming import orders, stock
+from tessera.streaming import orders, stalled, stock
+from tests.oracle import assert_same_rows, duckdb_rows
 
 
 def _sorted(df):
@@ -23,7 +24,7 @@ def test_stock_stream_equals_committed_state(spark, sf_mid):
 
 def test_orders_stream_equals_one_merge(spark, sf_mid):
     headers = spark.read.parquet(f"{sf_mid}/order_headers.parquet")
-    empty = spark.createDataFrame([], orders.QUEUE)
+    empty = spark.createDataFrame([], "order_id bigint, delayed boolean")
     expected = changes.merge_pending_orders(empty, headers, streams.QUEUE_AS_OF)
     assert _sorted(streams.streamed_pending_orders(spark, sf_mid)) == _sorted(expected)
 
@@ -50,11 +51,49 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
         "seq bigint, txn_id bigint, logged_at timestamp_ntz, op string, product_id bigint, qty int",
     )
     root = str(tmp_path / "store")
-    stock.start_state(spark, root, base)
-    stock.apply_log_batch(spark, root, log, 0)
-    once = _sorted(stock.current_stock(spark, root))
-    stock.apply_log_batch(spark, root, log, 0)
-    assert _sorted(stock.current_stock(spark, root)) == once == [(1, 11), (2, 15)]
+    stock.upsert(root, stock.committed_changes(log))
+    once = _sorted(stock.current_stock(base, root))
+    stock.upsert(root, stock.committed_changes(log))
+    assert _sorted(stock.current_stock(base, root)) == once == [(1, 11), (2, 15)]
+
+
+LOG = "seq bigint, txn_id bigint, logged_at timestamp_ntz, op string, product_id bigint, qty int"
+
+
+def _log(spark, rows):
+    """Log rows ``(seq, txn, minutes, op, product, qty)``, minutes after a fixed time."""
+    return spark.createDataFrame([(s, t, dt.datetime(2024, 1, 1) + dt.timedelta(minutes=m), op, p, q) for s, t, m, op, p, q in rows], LOG)
+
+
+def test_commit_after_a_rollback_in_an_earlier_batch_counts(spark, tmp_path):
+    base = spark.createDataFrame([(1, 5)], "product_id bigint, qty int")
+    source, root = str(tmp_path / "log"), str(tmp_path / "store")
+    for rows in ([(1, 7, 0, "update", 1, 9), (2, 7, 1, "rollback", None, None)], [(3, 7, 2, "commit", None, None)]):
+        _log(spark, rows).coalesce(1).write.mode("append").parquet(source)
+        found = stock.run_stock_stream(spark, source, base, root)
+    assert _sorted(found) == [(1, 9)]
+
+
+def test_stalled_changes_equal_sql(spark, sf_mid):
+    assert_same_rows(streams.stalled_stock_changes(spark, sf_mid).collect(), duckdb_rows(sf_mid, streams.STALLED_CHANGES_SQL))
+
+
+def test_stalled_changes_do_not_depend_on_batches(spark, tmp_path):
+    second = 1 / 60
+    parts = [
+        [(1, 1, 0, "update", 1, 1), (2, 2, 0, "insert", None, 1), (3, 3, 0, "delete", 3, None), (4, 3, 60, "commit", None, None)],
+        [(5, 1, 60 + second, "commit", None, None), (6, 4, 60 + second, "update", 4, 1)],  # a second too late for 1
+        [(7, 4, 60 + second, "rollback", None, None), (8, 5, 61, "update", 5, 1), (9, 6, 62, "update", 6, 1)],  # 7 comes at the time of 6
+        [(10, 9, 121, "insert", 9, 1)],  # an hour after 8, so 8 is not judged yet
+    ]
+    source, root = str(tmp_path / "log"), str(tmp_path / "store")
+    for part in parts:
+        _log(spark, part).coalesce(1).write.mode("append").parquet(source)
+        found = stalled.run_stalled_stream(spark, source, root)
+    assert sorted(r.seq for r in found.collect()) == [1, 2]
+    assert sorted(r.seq for r in stalled.run_stalled_stream(spark, source, str(tmp_path / "whole")).collect()) == [1, 2]
+    _log(spark, [(11, 9, 121 + second, "commit", None, None)]).coalesce(1).write.mode("append").parquet(source)
+    assert sorted(r.seq for r in stalled.run_stalled_stream(spark, source, root).collect()) == [1, 2, 8]
 
 
 def test_orders_stream_survives_restart(spark, sf_mid, tmp_path):
@@ -67,7 +106,7 @@ def test_orders_stream_survives_restart(spark, sf_mid, tmp_path):
     headers.where(F.col("order_id") % 2 == 1).repartition(2).write.mode("append").parquet(source)
     headers.limit(50).write.mode("append").parquet(source)  # repeated rows arrive again
     resumed = orders.run_orders_stream(spark, source, root, as_of, max_files_per_trigger=1)
-    expected = changes.merge_pending_orders(spark.createDataFrame([], orders.QUEUE), headers, as_of)
+    expected = changes.merge_pending_orders(spark.createDataFrame([], "order_id bigint, delayed boolean"), headers, as_of)
     assert _sorted(resumed) == _sorted(expected)
     assert os.path.isdir(os.path.join(root, "_checkpoint"))
 
@@ -77,7 +116,7 @@ def test_long_running_stream_picks_up_new_files(spark, sf_mid, tmp_path):
     base = spark.read.parquet(f"{sf_mid}/products.parquet").select("product_id", F.col("stock_qty").alias("qty"))
     source, root = str(tmp_path / "log"), str(tmp_path / "store")
     log.where("seq % 2 = 0").write.parquet(source)
-    query = stock.start_stock_stream(spark, source, base, root, processing_time="1 second")
+    query = stock.start_stock_stream(spark, source, root, processing_time="1 second")
     try:
         query.processAllAvailable()
         log.where("seq % 2 = 1").write.mode("append").parquet(source)
@@ -85,4 +124,4 @@ def test_long_running_stream_picks_up_new_files(spark, sf_mid, tmp_path):
     finally:
         query.stop()
     expected = changelog.committed_state(base, log, "product_id", "qty")
-    assert _sorted(stock.current_stock(spark, root)) == _sorted(expected)
+    assert _sorted(stock.current_stock(base, root)) == _sorted(expected)
