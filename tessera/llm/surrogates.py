@@ -20,11 +20,25 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tessera.session import fresh_dir, read_table
 from tessera.sources.tables import write_table
 
-_WOMEN = "Anna|Maria|Emma|Laura|Julia|Sophie|Marie|Claire|Lucia|Carmen|Elena|Sarah|Mary|Linda|Susan|Karen|Lisa|Nancy|Анна|Мария|Елена|Ольга"
-_MEN = "John|James|Robert|Michael|William|David|Thomas|Peter|Paul|Hans|Karl|Pierre|Jean|Louis|Carlos|Jose|Juan|Tom|Mark|George|Иван|Пётр|Сергей|Павел"
+# Common given names; without a title, a person is found by one of these.
+_WOMEN = (
+    "Alice|Amelia|Amy|Ana|Andrea|Angela|Anna|Anne|Barbara|Camille|Carmen|Carol|Charlotte|Chloe|Claire|Clara|Cristina|Deborah|Donna|Elena|Elizabeth|Emily|Emma|Eva|Francesca"
+    "|Grace|Hannah|Helen|Helga|Ingrid|Isabel|Isabella|Jane|Jennifer|Jessica|Julia|Julie|Karen|Katharina|Kate|Laura|Lena|Linda|Lisa|Lucia|Lucy|Margaret|Maria|Marie|Marta|Martina"
+    "|Mary|Mia|Monika|Nancy|Natalie|Nicole|Nina|Olivia|Patricia|Paula|Petra|Rachel|Rebecca|Rosa|Ruth|Sabine|Sandra|Sara|Sarah|Sofia|Sophia|Sophie|Susan|Teresa|Ursula|Victoria"
+    "|Анна|Екатерина|Елена|Ирина|Мария|Наталья|Ольга|Светлана|Татьяна"
+)
+_MEN = (
+    "Adam|Alexander|Andreas|Andrew|Anthony|Antonio|Benjamin|Brian|Carlos|Charles|Christian|Christopher|Daniel|David|Diego|Edward|Eric|Felix|Francisco|Frank|Friedrich|George"
+    "|Hans|Henry|Jack|Jacques|James|Jan|Javier|Jean|John|Jonas|Jose|Joseph|Juan|Karl|Kevin|Klaus|Leon|Louis|Lucas|Luis|Manuel|Mark|Martin|Matthew|Max|Michael|Miguel|Nicolas"
+    "|Noah|Oliver|Oscar|Pablo|Patrick|Paul|Pedro|Peter|Philippe|Pierre|Ralph|Richard|Robert|Samuel|Simon|Stefan|Steven|Thomas|Tom|Walter|William|Wolfgang"
+    "|Александр|Алексей|Андрей|Дмитрий|Иван|Николай|Павел|Пётр|Сергей"
+)
 _MADAM = r"Mrs\.?|Ms\.?|Miss|Frau|Mme\.?|Madame|Señora|Sra\.?"
 _SIR = r"Mr\.?|Herr|Monsieur|Señor|Sr\.?"
-_NAME = r"[^\W\d_a-zà-ÿа-я][^\W\d_]+"
+_CAPITAL = r"[^\W\d_a-zà-ÿа-я]"
+_PART = rf"{_CAPITAL}(?:[^\W\d_]*['’]{_CAPITAL})?[^\W\d_]+"  # also O'Brien
+_NAME = rf"{_PART}(?:-{_PART})*"
+_FURTHER = rf"(?:[ ]{_CAPITAL}\.)?[ ]{_NAME}"  # after an initial, if there is one
 
 ENTITY = re.compile(
     rf"""(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)
@@ -32,12 +46,15 @@ ENTITY = re.compile(
     |(?P<phone>(?<![\w+])(?:\+\d{{1,3}}[ -]?(?:\(\d{{2,4}}\)[ -]?)?\d{{2,4}}(?:[ -]?\d{{2,4}}){{1,4}}|\(\d{{3}}\)[ ]?\d{{3}}-\d{{4}}|\d{{3}}-\d{{3}}-\d{{4}})(?!\w))
     |(?P<card>(?<!\w)\d{{4}}(?:[ -]?\d{{4}}){{3}}(?!\w))
     |(?P<secret>(?<!\w)(?:[0-9a-f]{{32,64}}|(?:sk|pk|ghp|AKIA)[-_]?[A-Za-z0-9]{{16,64}})(?!\w))
-    |(?<!\w)(?:(?:{_MADAM})[ ](?P<her>{_NAME}(?:[ ]{_NAME})?)|(?:{_SIR})[ ](?P<his>{_NAME}(?:[ ]{_NAME})?)
-        |(?P<woman>(?:{_WOMEN})[ ]{_NAME})|(?P<man>(?:{_MEN})[ ]{_NAME}))(?!\w)""",
+    |(?<!\w)(?={_CAPITAL})(?:(?:{_MADAM})[ ](?P<her>{_NAME}(?:{_FURTHER}){{0,2}})|(?:{_SIR})[ ](?P<his>{_NAME}(?:{_FURTHER}){{0,2}})
+        |(?P<woman>(?:{_WOMEN})(?:-{_PART})?(?:{_FURTHER}){{1,2}})|(?P<man>(?:{_MEN})(?:-{_PART})?(?:{_FURTHER}){{1,2}}))(?!\w)""",
     re.VERBOSE,
 )
 
-_CAPITALISED = re.compile(rf"(?<!\w){_NAME}(?!\w)")
+_CAPITALISED = re.compile(rf"(?<!\w){_PART}(?!\w)")
+
+#: After so many draws, surrogates get longer, as too few of the value's own form may be free.
+_OWN_FORM = 6
 
 _SYLLABLES = {
     "latin": "ba be bo da de do fa fe ga go ha ho ka ke ko la le lo ma me mo na ne no pa pe ra re ro sa se so ta te to va ve vo".split(),
@@ -49,8 +66,9 @@ _ENDINGS = {"latin": {"woman": ["lia", "na", "ra"], "man": ["ldo", "n", "rt"], "
 def find_entities(text: str) -> Iterator[tuple[int, int, str, str]]:
     """``(start, end, kind, value)`` of each piece of personal data; a name gives its parts.
 
-    A name is recognised by a title or a known given name before it.  Its parts then count
-    wherever else they stand in the text, also alone.
+    A name is recognised by a title or a common given name before it.  Its parts, those of a
+    double name too, then count wherever else they stand in the text, also alone or all in
+    capitals, and give the same value.  Initials are left as they are.
     """
     found, names = [], {}
     for match in ENTITY.finditer(text):
@@ -58,18 +76,19 @@ def find_entities(text: str) -> Iterator[tuple[int, int, str, str]]:
         if kind not in ("her", "his", "woman", "man"):
             found.append((match.start(), match.end(), kind, match[0]))
             continue
-        start, *parts = match.start(kind), *match[kind].split(" ")
-        for i, part in enumerate(parts):
-            given = i < len(parts) - 1
-            found.append((start, start + len(part), {"her": "woman", "his": "man"}.get(kind, kind) if given else "surname", part))
-            names.setdefault(part, found[-1][2])
-            start += len(part) + 1
+        surname = text.rfind(" ", *match.span(kind)) + 1 or match.start(kind)
+        for part in _CAPITALISED.finditer(text, *match.span(kind)):
+            given = {"her": "woman", "his": "man"}.get(kind, kind)
+            value = part[0].capitalize() if part[0].isupper() else part[0]
+            found.append((part.start(), part.end(), "surname" if part.start() >= surname else given, value))
+            names.setdefault(value, found[-1][2])
     if names:
         starts = [f[0] for f in found]
         for match in _CAPITALISED.finditer(text):
             before = bisect_right(starts, match.start()) - 1
-            if match[0] in names and (before < 0 or found[before][1] <= match.start()):
-                found.append((match.start(), match.end(), names[match[0]], match[0]))
+            value = match[0].capitalize() if match[0].isupper() else match[0]
+            if value in names and (before < 0 or found[before][1] <= match.start()):
+                found.append((match.start(), match.end(), names[value], value))
     yield from sorted(found)
 
 
@@ -80,7 +99,8 @@ def _luhn(number: str) -> int:
 
 
 def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
-    """A keyed replacement of the same kind and form; each attempt gives another one."""
+    """A keyed replacement of the same kind and form; each attempt gives another one.  Later
+    attempts draw from ever more values, so in the end each value finds a free one."""
     seed = f"{kind}\0{value}\0{attempt}".encode()
     draws = (byte for i in range(1 << 30) for byte in hmac.digest(key, seed + b"\0%d" % i, "sha256"))
 
@@ -99,18 +119,21 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
                 out.append(c)
         return "".join(out)
 
+    longer = "0" * max(0, attempt - _OWN_FORM)  # digits to draw beyond the value's own
     if kind in ("woman", "man", "surname"):
         script = "cyrillic" if "Ѐ" <= value[0] <= "ӿ" else "latin"
         syllables, endings = _SYLLABLES[script], _ENDINGS[script][kind]
         name = "".join(syllables[next(draws) % len(syllables)] for _ in range(2 + attempt)) + endings[next(draws) % len(endings)]
         return name.upper() if value.isupper() else name.capitalize()
     if kind == "email":
-        return f"{same_form(value.partition('@')[0])}{'x' * attempt}@example.{('com', 'net', 'org')[next(draws) % 3]}"
+        return f"{same_form(value.partition('@')[0])}{same_form('z' * attempt)}@example.{('com', 'net', 'org')[next(draws) % 3]}"
     if kind == "ip":
+        if longer:  # the addresses of version 6 that are kept for examples
+            return "2001:db8:" + ":".join(f"{256 * next(draws) + next(draws):x}" for _ in range(6))
         return "10." + ".".join(str(next(draws)) for _ in range(3))
     if kind == "phone":
         country = re.match(r"\+\d{1,3}(?=[ (-])", value)
-        return (country[0] if country else "") + same_form(value[country.end() if country else 0 :])
+        return (country[0] if country else "") + same_form(value[country.end() if country else 0 :] + longer)
     if kind == "card":
         digits = value[0] + same_form(value[1:])
         return digits[:-1] + str((_luhn(value) - _luhn(digits[:-1] + "0")) % 10)
@@ -148,7 +171,8 @@ def replace_personal_data(docs: DataFrame, key: bytes, id: str = "doc_id", text:
 
     Equal values get equal surrogates in all documents, and different values different
     ones, so people and accounts stay apart and can still be followed.  A null text stays
-    null.  Rows whose id is null or repeated are treated like any other.
+    null.  Rows whose id is null or repeated are treated like any other.  An empty table gives
+    an empty result; other columns may have any names and are not returned.
     """
     rows = docs.select(F.col(id).alias("doc"), F.col(text).cast("string").alias("body"), F.xxhash64(text, id).alias("row"))
 
@@ -169,7 +193,8 @@ def replace_personal_data(docs: DataFrame, key: bytes, id: str = "doc_id", text:
         for body, changes in zip(bodies.to_pylist(), edits.to_pylist(), strict=True):
             parts, at = [], 0
             for change in changes or ():
-                parts += [body[at : change["start"]], change["other"]]
+                own, other = body[change["start"] : change["end"]], change["other"]
+                parts += [body[at : change["start"]], other.upper() if own.isupper() and other.isalpha() else other]
                 at = change["end"]
             found.append("".join([*parts, body[at:]]) if parts else body)
         return pa.array(found, pa.string())

@@ -1,5 +1,7 @@
 """Surrogates for personal data; all people, numbers and keys here are made up for the test."""
 
+import pytest
+
 from tessera.llm.surrogates import _luhn, find_entities, replace_personal_data
 
 
@@ -41,3 +43,33 @@ def test_a_name_is_also_replaced_where_its_parts_stand_alone(spark):
     words = found[1].text.replace(".", "").replace(",", "").split()
     assert words[0] == words[4] == words[6] != "Berg" and words[3] == words[9] != "Anna"
     assert "Bergen;" in words and found[1].n_replaced == 6 and found[2].text == "Berg means mountain."
+
+
+@pytest.mark.parametrize("text,parts", [
+    ("Then Mr O'Brien left.", ["O'Brien"]),
+    ("We met John F. Kennedy there.", ["John", "Kennedy"]),
+    ("Olivia Novak wrote.", ["Olivia", "Novak"]),
+    ("Anna Smith-Jones and later Jones, too", ["Anna", "Smith", "Jones", "Jones"]),
+    ("Mr John Fitzgerald Kennedy spoke", ["John", "Fitzgerald", "Kennedy"]),
+    ("Mrs Berg paid. BERG signed.", ["Berg", "Berg"]),
+    ("The Old Bridge in New York", []),
+])
+def test_forms_of_names(text, parts):
+    assert [value for _, _, _, value in find_entities(text)] == parts
+
+
+def test_capitals_keep_the_person(spark):
+    docs = spark.createDataFrame([(1, "Mrs Berg paid. BERG signed.")], "doc_id long, text string")
+    words = replace_personal_data(docs, b"key").first().text.replace(".", "").split()
+    assert words[3] == words[1].upper() != "BERG"
+
+
+def test_more_values_than_surrogates_of_their_form(spark):
+    # All 10,000 phones of four digits after this country code are in the texts, and mail boxes of one letter.
+    phones = [f"+1 {i:04}" for i in range(10_000)]
+    texts = [(i, f"call {phone} or a@m{i}.example") for i, phone in enumerate(phones)]
+    found = replace_personal_data(spark.createDataFrame(texts, "doc_id long, text string"), b"key").collect()
+    words = [r.text.removeprefix("call ").split(" or ") for r in found]
+    assert all(r.n_replaced == 2 for r in found)
+    assert len({w[0] for w in words}) == len({w[1] for w in words}) == 10_000
+    assert not {w[0] for w in words} & set(phones)
