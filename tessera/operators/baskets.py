@@ -9,6 +9,8 @@ from tessera.sources.tables import write_table
 
 #: An order with more distinct products is not spelt out as pairs.
 LARGE_ORDER = 2000
+#: Pairs that one task counts, in memory.
+PAIRS_PER_TASK = 2_000_000
 
 
 def _from_large_orders(members: DataFrame, top: int) -> DataFrame:
@@ -31,7 +33,9 @@ def _from_large_orders(members: DataFrame, top: int) -> DataFrame:
     return kinds.select("kind", "product_id").join(near, "kind").where("product_id != companion_id").select("product_id", "companion_id")
 
 
-def bought_together(lines: DataFrame, top: int = 5, large_order: int = LARGE_ORDER) -> DataFrame:
+def bought_together(
+    lines: DataFrame, top: int = 5, large_order: int = LARGE_ORDER, pairs_per_task: int = PAIRS_PER_TASK
+) -> DataFrame:
     """For each product the ``top`` others that most orders hold with it: ``rank``,
     ``companion_id``, ``common_orders`` and ``share`` of the product's own orders.
 
@@ -39,21 +43,26 @@ def bought_together(lines: DataFrame, top: int = 5, large_order: int = LARGE_ORD
     comes first on a tie.  Pairs are counted inside orders.  That would not end for an order
     with a large part of the catalogue, so orders of more than ``large_order`` products only
     add to the counts of pairs that can matter, which gives the same result.
+
+    Orders take far less room than their pairs, so the pairs are counted first and spread over
+    as many tasks as they need: a task's memory does not grow with the number of orders.
     """
     folder = fresh_dir(lines.sparkSession, "baskets")
     listed = lines.where("order_id is not null and product_id is not null")
     listed = write_table(listed.select("order_id", "product_id").distinct(), f"{folder}/listed")
-    large = listed.groupBy("order_id").agg(F.count("*").alias("n")).where(F.col("n") > large_order)
-    large = write_table(large.select("order_id"), f"{folder}/large")
+    sizes = write_table(listed.groupBy("order_id").agg(F.count("*").alias("n")), f"{folder}/sizes")
+    large = write_table(sizes.where(F.col("n") > large_order).select("order_id"), f"{folder}/large")
+    total = sizes.where(F.col("n") <= large_order).agg(F.sum(F.col("n") * (F.col("n") - 1))).first()[0] or 0
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, total // pairs_per_task + 1)
     members = listed.join(large, "order_id", "left_semi").groupBy("product_id").agg(F.array_sort(F.collect_list("order_id")).alias("large"))
     members = write_table(members, f"{folder}/members")
 
-    usual = listed.join(large, "order_id", "left_anti")
-    pairs = usual.alias("x").join(usual.alias("y"), F.expr("x.order_id = y.order_id and x.product_id < y.product_id"))
-    pairs = pairs.groupBy(F.col("x.product_id").alias("a"), F.col("y.product_id").alias("b")).agg(F.count("*").alias("orders"))
-    pairs = pairs.selectExpr("stack(2, a, b, b, a) as (product_id, companion_id)", "orders")
-    rest = _from_large_orders(members, top).withColumn("orders", F.lit(0).cast("bigint"))
-    pairs = pairs.unionByName(rest).groupBy("product_id", "companion_id").agg(F.sum("orders").alias("orders"))
+    usual = listed.join(large, "order_id", "left_anti").repartition(tasks, "order_id")
+    pairs = usual.alias("x").join(usual.alias("y"), F.expr("x.order_id = y.order_id and x.product_id != y.product_id"))
+    pairs = pairs.select("x.product_id", F.col("y.product_id").alias("companion_id"), F.lit(1).alias("orders"))
+    rest = _from_large_orders(members, top).withColumn("orders", F.lit(0))
+    pairs = pairs.unionByName(rest).repartition(tasks, "product_id", "companion_id")
+    pairs = pairs.groupBy("product_id", "companion_id").agg(F.sum("orders").alias("orders"))
     own = members.select("product_id", F.col("large").alias("own_large"))
     others = members.select(F.col("product_id").alias("companion_id"), "large")
     both = F.coalesce(F.size(F.array_intersect("own_large", "large")), F.lit(0))  # null without large orders

@@ -91,6 +91,16 @@ def test_companions_with_orders_that_hold_most_lines(spark, large_order):
     assert {tuple(r) for r in found} == wanted and len(found) == len(wanted)
 
 
+def test_companion_pairs_are_spread_over_as_many_tasks_as_they_need(spark):
+    lines = spark.range(600).selectExpr("id div 6 as order_id", "id % 6 + id div 60 * 6 as product_id")  # 100 orders of 6
+    found = baskets.bought_together(lines, pairs_per_task=30)
+    assert {tuple(r) for r in found.collect()} == {
+        (p, rank, other, 10, 1.0) for p in range(60) for rank, other in enumerate((o for o in range(p // 6 * 6, p // 6 * 6 + 6) if o != p), 1)
+    }
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert [line.rstrip().endswith(", 101") for line in plan.splitlines() if "RepartitionByExpression" in line] == [True] * 3
+
+
 def test_merge_keeps_newest_values_and_moves_loans(spark):
     day = dt.datetime(2024, 1, 1)
     valid = "90010112349"  # made up; its check digit is worked out below
