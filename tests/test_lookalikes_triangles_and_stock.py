@@ -76,6 +76,30 @@ def test_triangles_with_a_cast_of_most_people(spark):
     assert {r.element_id: (r.partners, r.triangles) for r in found.collect()} == wanted
 
 
+@pytest.mark.parametrize("large_cast", [0, 5, 12])
+def test_triangles_across_several_large_casts(spark, large_cast):
+    rng = random.Random(large_cast)
+    played = {(rng.randrange(50), 1000 + m) for m in range(30) for _ in range(rng.choice([2, 3, 5, 9, 16]))}
+    partners = {p: {q for q, m in played if (p, m) in played and q != p} for p in range(50)}
+    nodes = [(i, "Person", "n") for i in range(50)] + [(1000 + m, "Movie", None) for m in range(30)]
+    found = triangles.partners_and_triangles(
+        spark.createDataFrame(nodes, "element_id bigint, label string, name string"),
+        spark.createDataFrame([(p, m, "ACTED_IN") for p, m in played], "src bigint, dst bigint, type string"), large_cast,
+    )
+    wanted = {i: (len(partners[i]), sum(b in partners[a] for a, b in itertools.combinations(partners[i], 2))) for i in range(50)}
+    assert {r.element_id: (r.partners, r.triangles) for r in found.collect()} == wanted
+
+
+def test_triangles_of_a_cast_too_large_for_pairs(spark):
+    n = 200_000  # all in movie -1, and each two neighbours with one outsider in a movie of their own
+    people = spark.range(n + n // 2).selectExpr("id as element_id", "'Person' as label", "'n' as name")
+    nodes = people.union(spark.range(-1 - n // 2, 0).selectExpr("id", "'Movie'", "null"))
+    rels = spark.range(n).selectExpr("id as src", "-1L as dst").union(spark.range(n).selectExpr("id", "-2 - id div 2"))
+    rels = rels.union(spark.range(n // 2).selectExpr(f"id + {n}", "-2 - id")).selectExpr("src", "dst", "'ACTED_IN' as type")
+    found = triangles.partners_and_triangles(nodes, rels).groupBy("partners", "triangles").count().collect()
+    assert {tuple(r) for r in found} == {(n, (n - 1) * (n - 2) // 2 + 1, n), (2, 1, n // 2)}
+
+
 def test_sketches_stay_near_exact_counts(spark, sf_mid):
     months = defaultdict(set)
     for customer, day in duckdb_rows(sf_mid, "SELECT customer_id, date_trunc('month', order_date)::DATE FROM order_headers WHERE order_date IS NOT NULL"):
