@@ -19,8 +19,10 @@ from tessera.session import fresh_dir, read_table
 
 #: Ids of known words that a worker keeps between batches, 4 bytes each.
 _REMEMBERED = 1 << 22
-#: Documents in one batch of written rows.
-_ROWS = 1000
+#: Documents that Spark hands to a worker at a time.  Both hold them in memory.
+_RECEIVED = 1000
+#: Documents encoded at a time, which make one batch of written rows.
+_ROWS = 250
 #: Stands between words that are encoded together; texts that hold it are encoded whole.
 _BETWEEN = "\x01"
 _GAP = f" {_BETWEEN} ".encode()
@@ -185,7 +187,13 @@ def write_token_files(
         "parquet.enable.dictionary#tokens.list.element": "true",
         "parquet.block.size": str(32 << 20),
     }
-    found.write.options(**options).parquet(folder)
+    conf, size = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = conf.get(size)
+    conf.set(size, str(_RECEIVED))
+    try:
+        found.write.options(**options).parquet(folder)
+    finally:
+        conf.set(size, usual)
     return docs.sparkSession.read.schema(found.schema).parquet(folder)
 
 

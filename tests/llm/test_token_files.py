@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
 from tessera.llm.token_files import token_digests, write_token_files
@@ -37,3 +38,18 @@ def test_null_and_repeated_ids_and_an_empty_table(spark, tmp_path):
     found = token_digests(write_token_files(docs, str(tmp_path / "few"), PATH, end_id=2)).collect()
     assert sorted((r.start, r.doc_id, r.n_tokens) for r in found) == [(0, None, 2), (2, 1, 2), (4, 1, 2), (6, 1, 2)]
     assert token_digests(write_token_files(docs.limit(0), str(tmp_path / "none"), PATH, end_id=2)).count() == 0
+
+
+def test_a_worker_gets_few_documents_at_a_time(spark, tmp_path, monkeypatch):
+    size, write, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", DataFrameWriter.parquet, []
+
+    def noted(self, path, *args, **kwargs):
+        seen.append(int(spark.conf.get(size)))
+        write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    usual = spark.conf.get(size)
+    docs = spark.range(0, 2500, 1, 1).selectExpr("id as doc_id", "'some words' as text")
+    files = write_token_files(docs, str(tmp_path / "many"), PATH, end_id=2)
+    assert files.selectExpr("count(*)", "max(offset)").first() == (2500, 2499 * 3)
+    assert seen == [1000] and spark.conf.get(size) == usual
