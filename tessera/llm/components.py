@@ -8,6 +8,14 @@ from tessera.session import fresh_dir
 from tessera.sources.tables import write_table
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node hangs on one root at most, and no root on another node."""
+    ends = links.select(F.col("a").alias("node"), F.col("b").alias("on"), F.lit(False).alias("root"))
+    ends = ends.unionByName(links.select(F.col("b").alias("node"), F.lit(None).alias("on"), F.lit(True).alias("root")))
+    nodes = ends.groupBy("node").agg(F.min("on").alias("low"), F.max("on").alias("high"), F.max("root").alias("root"))
+    return nodes.agg(F.count_if(F.expr("low < high or low is not null and root"))).first()[0] == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links(a, b)``; a component is named by
     its smallest node.
@@ -20,7 +28,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     spark = links.sparkSession
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b")
-    state = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("low"))
@@ -29,9 +36,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         smaller = larger.join(lowest, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         hung = smaller.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct()
         links = write_table(hung, fresh_dir(spark, "components"))
-        seen = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if seen == state:
+        if _are_stars(links):
             break
-        state = seen
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

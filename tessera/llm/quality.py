@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tessera.llm.labelled_texts import held_out, labelled_sample, word_buckets
+from tessera.llm.labelled_texts import fit_on_sample, held_out, word_buckets
 from tessera.session import read_table
 
 BUCKETS = 1 << 16
@@ -88,8 +88,11 @@ def train_grades(docs: DataFrame, ratings: DataFrame, top: int, max_docs: int =
     """Fit on at most ``max_docs`` rated documents, ``ratings(doc_id, grade)``, that are not
     held out.  Ratings that are null or not from 0 to ``top`` are ignored."""
     known = ratings.where(F.col("grade").between(0, top))
-    texts, values = labelled_sample(docs, known, [F.col("grade").cast("int")], BUCKETS, max_docs)
-    return train(texts, np.array([v[0] for v in values], int), top)
+
+    def fit(texts: list[np.ndarray], values: list[tuple]) -> GradeModel:
+        return train(texts, np.array([v[0] for v in values], int), top)
+
+    return fit_on_sample(docs, known, [F.col("grade").cast("int")], BUCKETS, fit, max_docs)
 
 
 def grade_chances(model: GradeModel, text: Column) -> Column:
